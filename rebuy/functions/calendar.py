@@ -18,8 +18,16 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ.
+
+    Built from the calendar fields, so the result does not depend on the
+    session time zone (a cast to TIMESTAMP would shift with daylight saving).
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * MICROS_PER_DAY + seconds.cast("bigint") * MICROS_PER_SECOND + micros
 
 
 def is_working_time(ts: Column | str) -> Column:

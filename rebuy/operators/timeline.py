@@ -18,7 +18,10 @@ them stay small even for the busiest customer.  The summary is joined back
 on ``(customer_id, bucket)``, the same key the rows are already partitioned
 by, so the large side is shuffled once.
 
-All quantities are exact; the bucket size only changes how work is spread.
+All quantities are exact; the bucket size (at most a day) only changes how
+work is spread.  Because a bucket is at most a day wide, gaps inside it are
+0 whole days, so the bucket summary needs no row-level window: it is a plain
+grouped aggregate of the input rows, combined map-side before its shuffle.
 """
 
 from __future__ import annotations
@@ -59,6 +62,8 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
       ``train_gap_sum`` and ``train_sum_<m>`` over rows where the flag holds.
     * ``_u``: the instant in epoch microseconds.
     """
+    if bucket_micros > MICROS_PER_DAY:
+        raise ValueError("bucket_micros must be at most one day")
     horizon = horizon_days * MICROS_PER_DAY
     flag = (train_flag if train_flag is not None else F.lit(False)).cast("int")
     base = (rows.filter(F.col(key).isNotNull())
@@ -72,27 +77,28 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
     w_after = (Window.partitionBy(*part).orderBy(F.col("_u").desc())
                .rangeBetween(Window.unboundedPreceding, -1))
 
+    # Within a bucket (at most one day wide) every gap is 0 whole days; only a
+    # bucket's first row can have a positive gap, to the previous bucket.
     row = base.withColumn("_prev_in", F.lag("_u").over(w_seq))
-    row = row.withColumn("_gap_in", whole_days(F.col("_u") - F.col("_prev_in")))
+    row = row.withColumn("_gap_in", F.when(F.col("_prev_in").isNotNull(), F.lit(0).cast("bigint")))
     row = row.withColumn("_n_before_in", F.count(F.lit(1)).over(w_before))
     row = row.withColumn("_max_before_in", F.max("_u").over(w_before))
     for m, short in MEASURES.items():
         row = row.withColumn(f"_s_{short}_before_in", F.sum(m).over(w_before))
     row = row.withColumn("_next_in", F.min("_u").over(w_after))
 
-    # Bucket summary: one row per (customer, bucket).
+    # Bucket summary: one row per (customer, bucket), aggregated from the
+    # input rows with map-side partial aggregation (no row-level window).
     is_train = F.col("_train") == 1
     aggs = [
         F.min("_u").alias("_bmin"), F.max("_u").alias("_bmax"), F.count(F.lit(1)).alias("_n"),
-        F.sum("_gap_in").alias("_gap_in_sum"),
-        F.sum(F.when(is_train, F.col("_gap_in"))).alias("_gap_in_sum_tr"),
         F.sum("_train").alias("_n_tr"),
-        F.max(F.when(F.col("_prev_in").isNull(), F.col("_train"))).alias("_first_tr"),
+        F.min_by("_train", F.struct("_u", order_tiebreak)).alias("_first_tr"),
     ]
     for m, short in MEASURES.items():
         aggs.append(F.sum(m).alias(f"_s_{short}"))
         aggs.append(F.sum(F.when(is_train, F.col(m))).alias(f"_s_{short}_tr"))
-    summary = row.groupBy(*part).agg(*aggs)
+    summary = base.groupBy(*part).agg(*aggs)
 
     w_c = Window.partitionBy(key).orderBy("_b")
     w_c_before = w_c.rowsBetween(Window.unboundedPreceding, -1)
@@ -104,8 +110,8 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
         "_first_gap",
         F.when(F.col("_prev_bmax").isNull(), F.lit(0).cast("bigint"))
         .otherwise(whole_days(F.col("_bmin") - F.col("_prev_bmax"))))
-    bucket_gap = _sum0(F.col("_gap_in_sum")) + F.col("_first_gap")
-    bucket_gap_tr = _sum0(F.col("_gap_in_sum_tr")) + F.col("_first_gap") * _sum0(F.col("_first_tr"))
+    bucket_gap = F.col("_first_gap")
+    bucket_gap_tr = F.col("_first_gap") * _sum0(F.col("_first_tr"))
     enriched = summary.select(
         key, "_b", "_next_bmin", "_prev_bmax", "_first_gap",
         F.sum("_n").over(w_c_before).alias("_n_before_b"),

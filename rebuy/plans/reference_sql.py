@@ -215,3 +215,119 @@ WHERE l.split IN ('val', 'test')"""
 FULL_DATASET_PROFILE_SQL = LABELLED_CTE + "," + _TRAIN_PROFILE + """
 SELECT l.transaction_id, l.customer_id, p.* EXCLUDE (customer_id)
 FROM labelled l JOIN full_profile p USING (customer_id)"""
+
+_ENCODED = ["product", "state", "category", "customer_login_type"]
+
+_FIT = """
+train AS (SELECT * FROM labelled WHERE split = 'train'),
+fit AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS train_rows,"
+    f" avg(target) AS target_mean FROM train WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in _ENCODED) + """
+    UNION ALL
+    SELECT v.column_name, NULL, count(*), avg(t.target)
+    FROM train t CROSS JOIN (VALUES ('product'), ('state'), ('category'), ('customer_login_type'))
+         v(column_name)
+    GROUP BY v.column_name
+),
+prior AS (SELECT avg(target) AS p FROM train),
+ds AS (
+    SELECT split AS dataset, * FROM labelled WHERE split <> 'tail'
+    UNION ALL
+    SELECT 'full' AS dataset, * FROM labelled
+),
+encoded AS (
+    SELECT ds.*, """ + ",\n           ".join(
+    f"CASE WHEN ds.dataset = 'train' AND ds.{c} IS NULL THEN NULL"
+    f" ELSE coalesce((SELECT f.target_mean FROM fit f WHERE f.column_name = '{c}'"
+    f" AND f.value = CAST(ds.{c} AS VARCHAR)), (SELECT p FROM prior)) END AS {c}_encoded"
+    for c in _ENCODED) + """
+    FROM ds
+)"""
+
+TARGET_ENCODING_FIT_SQL = LABELLED_CTE + "," + _FIT + """
+SELECT * FROM fit"""
+
+TARGET_ENCODE_SQL = LABELLED_CTE + "," + _FIT + """
+SELECT dataset, transaction_id, """ + ", ".join(f"{c}_encoded" for c in _ENCODED) + """
+FROM encoded"""
+
+_DATASETS = LABELLED_CTE + "," + _FIT + "," + _TRAIN_PROFILE + """,
+datasets AS (
+    SELECT e.dataset, e.transaction_id, e.customer_id, e.device_type, e.delivery_type,
+           e.transaction_result, e.amount_us, e.individual_price_us, e.quantity,
+           CAST(year(e.datetime) AS INTEGER) AS year, CAST(month(e.datetime) AS INTEGER) AS month,
+           e.days_since_last_order,
+           CAST(hour(e.datetime) BETWEEN 9 AND 17 AS INTEGER) AS is_working_time,
+           CAST(isodow(e.datetime) >= 6 AS INTEGER) AS is_weekend,
+           e.product_encoded, e.state_encoded, e.category_encoded, e.customer_login_type_encoded,
+           CASE WHEN e.dataset = 'full' THEN f.average_days_between_orders
+                ELSE coalesce(p.average_days_between_orders, 0) END AS average_days_between_orders,
+           CASE WHEN e.dataset = 'full' THEN f.customer_num_of_transactions
+                ELSE coalesce(p.customer_num_of_transactions, 0) END AS customer_num_of_transactions,
+           CASE WHEN e.dataset = 'full' THEN f.customer_avg_bill
+                ELSE coalesce(p.customer_avg_bill, 0) END AS customer_avg_bill,
+           CASE WHEN e.dataset = 'full' THEN f.customer_avg_price_per_item
+                ELSE coalesce(p.customer_avg_price_per_item, 0) END AS customer_avg_price_per_item,
+           CASE WHEN e.dataset = 'full' THEN f.customer_avg_quantity
+                ELSE coalesce(p.customer_avg_quantity, 0) END AS customer_avg_quantity,
+           e.target
+    FROM encoded e
+    LEFT JOIN profile p ON p.customer_id = e.customer_id
+    LEFT JOIN full_profile f ON f.customer_id = e.customer_id
+)"""
+
+BUILD_FEATURE_DATASETS_SQL = _DATASETS + """
+SELECT * FROM datasets"""
+
+_FEATURES = [
+    "transaction_id", "customer_id", "device_type", "delivery_type", "transaction_result",
+    "amount_us", "individual_price_us", "quantity", "year", "month",
+    "days_since_last_order", "is_working_time", "is_weekend",
+    "product_encoded", "state_encoded", "category_encoded", "customer_login_type_encoded",
+    "average_days_between_orders", "customer_num_of_transactions", "customer_avg_bill",
+    "customer_avg_price_per_item", "customer_avg_quantity",
+]
+_CHECKED = _FEATURES + ["target"]
+
+FEATURE_MATRIX_SQL = _DATASETS + """
+SELECT dataset, transaction_id,
+       [""" + ", ".join(f"CAST({c} AS DOUBLE)" for c in _FEATURES) + """] AS features,
+       target AS label
+FROM datasets"""
+
+TRAIN_VAL_UNION_SQL = _DATASETS + """
+SELECT dataset, transaction_id, target AS label FROM datasets WHERE dataset IN ('train', 'val')"""
+
+FEATURE_QUALITY_GATES_SQL = _DATASETS + """,
+names(dataset) AS (VALUES ('train'), ('val'), ('test'), ('full')),
+dups AS (
+    SELECT dataset, count(*) - count(DISTINCT (""" + ", ".join(_CHECKED) + """)) AS violations
+    FROM datasets GROUP BY dataset
+),
+nulls AS (
+    """ + "\n    UNION ALL\n    ".join(
+    f"SELECT n.dataset, '{c}' AS column_name, count(d.dataset) - count(d.{c}) AS violations"
+    f" FROM names n LEFT JOIN datasets d USING (dataset) GROUP BY n.dataset"
+    for c in _CHECKED) + """
+)
+SELECT n.dataset, 'duplicates' AS "check", '*' AS column_name, coalesce(d.violations, 0) AS violations
+FROM names n LEFT JOIN dups d USING (dataset)
+UNION ALL
+SELECT dataset, 'nulls', column_name, violations FROM nulls
+UNION ALL
+SELECT n.dataset, 'numeric', c.column_name, 0
+FROM names n CROSS JOIN (VALUES """ + ", ".join(f"('{c}')" for c in _CHECKED) + """) c(column_name)"""
+
+STRATIFIED_FOLDS_SQL = LABELLED_CTE + """,
+ranked AS (
+    SELECT transaction_id, target,
+           row_number() OVER (PARTITION BY target ORDER BY datetime, transaction_id) - 1 AS i,
+           count(*) OVER (PARTITION BY target) AS n
+    FROM labelled WHERE split = 'train'
+)
+SELECT transaction_id, target,
+       CAST(CASE WHEN i < (n % 5) * (n // 5 + 1) THEN i // (n // 5 + 1)
+                 ELSE (n % 5) + (i - (n % 5) * (n // 5 + 1)) // (n // 5) END AS INTEGER) AS fold
+FROM ranked"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.operators.datasets import feature_datasets, labelled_rows
 from rebuy.operators.ingest import clean_transactions
-from rebuy.session import path_join
+from rebuy.session import materialize, path_join
 from rebuy.sources.landing import read_landed_lines, read_manifest, read_model_scores
 
 
@@ -32,16 +32,27 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_model_scores(spark, table_path(data_dir, "model_scores"))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean transaction table derived from the landed lines."""
-    return clean_transactions(landed(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
+    """The clean transaction table derived from the landed lines.
 
+    With ``written`` the table is written once under the checkpoint folder
+    and read back, for plans that read it more than once (the split cutoffs
+    are an aggregate over all clean rows, read again for the split itself).
+    """
+    df = clean_transactions(landed(spark, data_dir))
+    return materialize(df, "clean") if written else df
 
-def labelled(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+
+def labelled(spark: SparkSession, data_dir: str, written: bool = False, **params) -> DataFrame:
     """Clean rows with split, label and per-customer series columns."""
-    return labelled_rows(clean(spark, data_dir), **params)
+    df = labelled_rows(clean(spark, data_dir, written=True), **params)
+    return materialize(df, "labelled") if written else df
 
 
 def datasets(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The four model datasets (one row per dataset and transaction)."""
-    return feature_datasets(labelled(spark, data_dir, **params))
+    """The four model datasets (one row per dataset and transaction).
+
+    The labelled rows feed both the encoding fit and the datasets, so they
+    are written once and read twice.
+    """
+    return feature_datasets(labelled(spark, data_dir, written=True, **params))

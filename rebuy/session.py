@@ -83,3 +83,16 @@ def path_join(base: str, *parts: str) -> str:
     if "://" in base or base.startswith("file:"):
         return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
     return os.path.join(base, *parts)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate that several later stages read, so
+    it is computed once; the written table survives executor loss, and reads
+    of it get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["raw_transactions", "landing_files", "model_scores"]
@@ -23,6 +24,11 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ma.MaskedArray):
+        mask = np.ma.getmaskarray(v)
+        return [None if m else _norm(x) for x, m in zip(v.data.tolist(), mask)]
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm(x) for x in list(v)]
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:
