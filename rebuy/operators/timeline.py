@@ -53,6 +53,8 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
 
     * ``target`` -- 1 when another row of the customer lies in
       ``(t, t + horizon]`` (same-instant rows do not count), else 0.
+    * ``next_gap_micros`` -- microseconds to the customer's next later
+      instant (null for the last), from which any horizon's label follows.
     * ``days_since_last_order`` -- whole days since the previous row in
       ``(datetime, transaction_id)`` order, 0 for the first row.
     * ``prior_orders``, ``prior_sum_<m>`` and ``prior_latest_u`` over rows with a
@@ -131,6 +133,7 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
         F.col("_u"),
         F.when(nxt.isNotNull() & (nxt - F.col("_u") <= F.lit(horizon)), 1).otherwise(0)
         .cast("int").alias("target"),
+        (nxt - F.col("_u")).alias("next_gap_micros"),
         F.coalesce(F.col("_gap_in"), F.col("_first_gap")).alias("days_since_last_order"),
         (F.col("_n_before_in") + _sum0(F.col("_n_before_b"))).alias("prior_orders"),
         *[(_sum0(F.col(f"_s_{s}_before_in")) + _sum0(F.col(f"_s_{s}_before_b"))).alias(f"prior_sum_{s}")

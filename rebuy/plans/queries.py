@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from rebuy.functions.calendar import (MICROS_PER_DAY, epoch_micros, is_weekend, is_working_time,
                                       month_name)
 from rebuy.operators import datasets as ds_ops
+from rebuy.operators import evaluation as ev
+from rebuy.operators import landing_audit as audit
+from rebuy.operators import profiling as prof
+from rebuy.operators import reports
 from rebuy.operators.encoding import ENCODED_COLUMNS, target_encoding_fit
-from rebuy.operators.ingest import as_of, clean_transactions, quarantined_transactions
+from rebuy.operators.ingest import (as_of, clean_transactions, clean_with_repair_flag,
+                                    quarantined_transactions)
 from rebuy.operators.ordering import positions
 from rebuy.operators.quality import quality_report
 from rebuy.operators.splits import label_rate_by_split, split_cutoffs, split_sizes, time_split
 from rebuy.operators.timeline import customer_aggregates, customer_timeline, point_in_time_columns
 from rebuy.plans import tables
+from rebuy.session import materialize
+from rebuy.sources.landing import BUSINESS_COLUMNS
 
 # Default moment of the reproducible snapshot.
 DEFAULT_AS_OF = "2024-06-30 23:59:59"
@@ -229,3 +236,201 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Da
 
 def _day_bucket(ts: str = "datetime"):
     return F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
+# ---------------------------------------------------------------- profiling
+
+_PROFILED = ["product", "category", "gender", "device_type", "state", "customer_login_type"]
+_DEPENDENCIES = [("state", "city"), ("state", "state_1"), ("product", "category"),
+                 ("customer_id", "gender"), ("customer_id", "state"),
+                 ("customer_id", "customer_login_type")]
+_DESCRIBED = ["transaction_id", "customer_id", "device_type", "delivery_type",
+              "transaction_result", "amount_us", "individual_price_us", "quantity"]
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the landed lines and of the clean table."""
+    return prof.table_shape({"raw": tables.landed(spark, data_dir),
+                             "clean": tables.clean(spark, data_dir)})
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type as read and non-null count of each landed column."""
+    return prof.column_info(tables.landed(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per landed column, before cleaning."""
+    return prof.null_counts(tables.landed(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats of whole landed rows and repeats of the business columns."""
+    return prof.duplicate_count(tables.landed(spark, data_dir), BUSINESS_COLUMNS)
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-null values per clean column."""
+    return prof.distinct_counts(tables.clean(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct values per clean column (small counts exact)."""
+    return prof.approx_distinct_counts(tables.clean(spark, data_dir, written=True))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, std, min, quartiles and max of numeric columns and the order instant."""
+    return prof.numeric_summary(tables.clean(spark, data_dir), _DESCRIBED, ["datetime"])
+
+
+def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of amount, unit price, quantity and day gap within 1% rank error."""
+    tl = customer_timeline(tables.clean(spark, data_dir))
+    return prof.approx_quartiles(tl, ["amount_us", "individual_price_us", "quantity",
+                                      "days_since_last_order"])
+
+
+def columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the repeated state column equals the state column on every line."""
+    return prof.columns_equal(tables.landed(spark, data_dir), "state", "state_1")
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency, share and rank of each value of the categorical columns."""
+    return prof.value_counts(prof.current_rows(tables.landed(spark, data_dir)), _PROFILED)
+
+
+def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per calendar month with its name and display position."""
+    return prof.monthly_counts(tables.clean(spark, data_dir))
+
+
+def monthly_average_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly order count per month name across years."""
+    return prof.monthly_average_by_month_name(prof.monthly_counts(tables.clean(spark, data_dir)))
+
+
+def dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each determinant column fixes its dependent column."""
+    return prof.dependency_check(prof.current_rows(tables.landed(spark, data_dir)), _DEPENDENCIES)
+
+
+def gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose current rows carry both genders."""
+    return prof.gender_conflicts(prof.current_rows(tables.landed(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- landing audits
+
+def reconcile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unlisted, miscounted and twice-loaded files against the manifest."""
+    return audit.reconcile_landing_files(tables.landed(spark, data_dir),
+                                         tables.manifest(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions landed more than once: landings, versions and changed columns."""
+    return audit.redelivery_report(tables.landed(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: lines, unparsed lines, late lines and the largest lag."""
+    return audit.late_arrival_report(tables.landed(spark, data_dir))
+
+
+def price_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: sentinel prices repaired and mean listed vs repaired prices."""
+    return audit.price_repair_summary(clean_with_repair_flag(tables.landed(spark, data_dir)))
+
+
+def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: labels that only late-landing next orders turned positive."""
+    raw = tables.landed(spark, data_dir)
+    lab = customer_timeline(tables.clean(spark, data_dir, written=True))
+    return audit.label_revisions(lab, audit.first_landing(raw))
+
+
+# ---------------------------------------------------------------- repeat-rate reports
+
+def repeat_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by repeat rate over orders with complete labels."""
+    return reports.repeat_rate_by_product(_timeline_written(spark, data_dir))
+
+
+def repeat_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate by state > device > login type with subtotals and total."""
+    return reports.repeat_rate_rollup(_timeline_written(spark, data_dir))
+
+
+def label_rate_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate per ISO week and whether the week's labels are complete."""
+    return reports.label_rate_by_week(_timeline_written(spark, data_dir))
+
+
+def repeat_label_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rates for 7 to 90 day horizons over orders whose horizon elapsed."""
+    return reports.horizon_sweep(_timeline_written(spark, data_dir))
+
+
+def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in each month since their first-order month."""
+    return reports.customer_cohort_activity(tables.clean(spark, data_dir))
+
+
+def _timeline_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(customer_timeline(tables.clean(spark, data_dir)), "timeline")
+
+
+# ---------------------------------------------------------------- stored model scores
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.scored_rows(tables.scores(spark, data_dir), tables.labelled(spark, data_dir))
+
+
+def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's current score per model with its label and split."""
+    return _scored(spark, data_dir).select("transaction_id", "model", "model_version",
+                                           "probability", "target", "split")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of each model's current scores per split."""
+    return ev.roc_auc(_scored(spark, data_dir), ["model", "split"])
+
+
+def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped log-loss of each model's current scores per split."""
+    return ev.log_loss(_scored(spark, data_dir), ["model", "split"])
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram estimate of each model's ROC-AUC per split."""
+    return ev.approx_roc_auc(_scored(spark, data_dir), ["model", "split"])
+
+
+def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion by validation ROC-AUC; the forest wins ties."""
+    return ev.select_champion(ev.roc_auc(_scored(spark, data_dir), ["model", "split"]))
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation orders with the label and both models' probabilities."""
+    return ev.attach_predictions(_scored(spark, data_dir))
+
+
+def error_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misclassified validation orders grouped by which model errs."""
+    return ev.error_comparison(ev.attach_predictions(_scored(spark, data_dir)))
+
+
+def monitor_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ROC-AUC and log-loss per model on orders with complete labels."""
+    lab = tables.labelled(spark, data_dir, written=True)
+    scored = reports.with_latest(ev.scored_rows(tables.scores(spark, data_dir), lab), of=lab)
+    return ev.weekly_monitor(scored.filter(reports.complete_flag(60)))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted vs observed repeat rate in ten probability bins per model."""
+    return ev.score_calibration(_scored(spark, data_dir))
