@@ -331,3 +331,356 @@ SELECT transaction_id, target,
        CAST(CASE WHEN i < (n % 5) * (n // 5 + 1) THEN i // (n // 5 + 1)
                  ELSE (n % 5) + (i - (n % 5) * (n // 5 + 1)) // (n // 5) END AS INTEGER) AS fold
 FROM ranked"""
+
+_RAW_COLUMNS = [
+    "transaction_id", "customer_id", "date", "time", "product", "category",
+    "gender", "device_type", "delivery_type", "customer_login_type", "state",
+    "state_1", "country", "city", "year_month", "transaction_result",
+    "amount_us", "individual_price_us", "quantity", "source_file", "line_number", "ingested_at",
+]
+_BUSINESS = _RAW_COLUMNS[:19]
+_CLEAN_COLUMNS = [
+    "transaction_id", "customer_id", "datetime", "product", "category",
+    "device_type", "delivery_type", "customer_login_type", "state",
+    "transaction_result", "amount_us", "individual_price_us", "quantity", "ingested_at",
+]
+
+TABLE_SHAPE_SQL = CLEAN_CTE + """
+SELECT 'raw' AS table_name, count(*) AS rows, 22 AS columns FROM raw_transactions
+UNION ALL
+SELECT 'clean', count(*), 14 FROM clean"""
+
+COLUMN_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+    f"'{'timestamp_ntz' if c == 'ingested_at' else 'bigint' if c in ('transaction_id', 'customer_id', 'transaction_result', 'quantity', 'line_number') else 'string'}'"
+    f" AS data_type, count({c}) AS non_null FROM raw_transactions"
+    for i, c in enumerate(_RAW_COLUMNS))
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls FROM raw_transactions"
+    for c in _RAW_COLUMNS)
+
+DUPLICATE_COUNT_SQL = """
+SELECT count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_transactions)) AS exact_repeats,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT """ + ", ".join(_BUSINESS) + """
+                                         FROM raw_transactions)) AS business_repeats
+FROM raw_transactions"""
+
+DISTINCT_COUNTS_SQL = CLEAN_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM clean"
+    for c in _CLEAN_COLUMNS)
+
+_DESCRIBED = ["transaction_id", "customer_id", "device_type", "delivery_type",
+              "transaction_result", "amount_us", "individual_price_us", "quantity"]
+
+DESCRIBE_NUMERIC_SQL = CLEAN_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,"
+    f" min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,"
+    f" quantile_cont({c}, 0.75) AS q3, max({c})::DOUBLE AS max FROM clean"
+    for c in _DESCRIBED) + """
+UNION ALL
+SELECT 'datetime', count(datetime), avg(epoch(datetime)), NULL, min(epoch(datetime)),
+       quantile_cont(epoch(datetime), 0.25), quantile_cont(epoch(datetime), 0.5),
+       quantile_cont(epoch(datetime), 0.75), max(epoch(datetime))
+FROM clean"""
+
+COLUMNS_EQUAL_SQL = """
+SELECT count(*) FILTER (WHERE NOT coalesce(state = state_1, false)) = 0 AS all_equal,
+       count(*) FILTER (WHERE NOT coalesce(state = state_1, false)) AS mismatched_rows
+FROM raw_transactions"""
+
+_CURRENT_ROWS = """
+WITH current_rows AS (
+    SELECT * FROM raw_transactions
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+                               ORDER BY ingested_at DESC, source_file DESC, line_number DESC) = 1
+)"""
+
+VALUE_COUNTS_SQL = _CURRENT_ROWS + """,
+stacked AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM current_rows"
+    f" WHERE {c} IS NOT NULL"
+    for c in ["product", "category", "gender", "device_type", "state", "customer_login_type"]) + """
+),
+counted AS (SELECT column_name, value, count(*) AS count FROM stacked GROUP BY ALL)
+SELECT column_name, value, count,
+       count / sum(count) OVER (PARTITION BY column_name) AS share,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value COLLATE "binary")
+            AS INTEGER) AS rank
+FROM counted"""
+
+MONTHLY_COUNTS_SQL = CLEAN_CTE + """,
+m AS (
+    SELECT CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month,
+           monthname(datetime) AS month_name, count(*) AS transaction_count
+    FROM clean GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (ORDER BY year, month_name DESC) AS INTEGER) AS position FROM m"""
+
+MONTHLY_AVERAGE_BY_MONTH_NAME_SQL = CLEAN_CTE + """,
+m AS (
+    SELECT year(datetime) AS year, CAST(month(datetime) AS INTEGER) AS month,
+           monthname(datetime) AS month_name, count(*) AS transaction_count
+    FROM clean GROUP BY ALL
+)
+SELECT month, month_name, count(*) AS years, avg(transaction_count) AS avg_count
+FROM m GROUP BY month, month_name"""
+
+DEPENDENCY_CHECK_SQL = _CURRENT_ROWS + """,
+pairs AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT '{a}' AS determinant, '{b}' AS dependent, CAST({a} AS VARCHAR) AS det,"
+    f" count(DISTINCT {b}) AS deps FROM current_rows"
+    f" WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}"
+    for a, b in [("state", "city"), ("state", "state_1"), ("product", "category"),
+                 ("customer_id", "gender"), ("customer_id", "state"),
+                 ("customer_id", "customer_login_type")]) + """
+)
+SELECT determinant, dependent, count(*) AS groups,
+       count(*) FILTER (WHERE deps > 1) AS violating_groups,
+       count(*) FILTER (WHERE deps > 1) = 0 AS holds
+FROM pairs GROUP BY determinant, dependent"""
+
+GENDER_CONFLICTS_SQL = _CURRENT_ROWS + """
+SELECT customer_id,
+       count(*) FILTER (WHERE gender = 'Male') AS male_rows,
+       count(*) FILTER (WHERE gender = 'Female') AS female_rows
+FROM current_rows
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING male_rows > 0 AND female_rows > 0"""
+
+RECONCILE_LANDING_FILES_SQL = """
+WITH landed AS (
+    SELECT source_file, count(DISTINCT line_number) AS landed_lines, count(*) AS raw_rows
+    FROM raw_transactions GROUP BY source_file
+),
+files AS (
+    SELECT coalesce(m.source_file, l.source_file) AS source_file, m.declared_rows,
+           m.source_file IS NOT NULL AS listed,
+           coalesce(l.landed_lines, 0) AS landed_lines, coalesce(l.raw_rows, 0) AS raw_rows
+    FROM landing_files m FULL OUTER JOIN landed l ON m.source_file = l.source_file
+)
+SELECT source_file, 'missing' AS status, declared_rows, landed_lines, raw_rows FROM files
+WHERE listed AND landed_lines = 0
+UNION ALL
+SELECT source_file, 'unlisted', declared_rows, landed_lines, raw_rows FROM files
+WHERE NOT listed AND landed_lines > 0
+UNION ALL
+SELECT source_file, 'count_mismatch', declared_rows, landed_lines, raw_rows FROM files
+WHERE listed AND landed_lines > 0 AND landed_lines <> declared_rows
+UNION ALL
+SELECT source_file, 'loaded_twice', declared_rows, landed_lines, raw_rows FROM files
+WHERE raw_rows > landed_lines"""
+
+_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _BUSINESS)
+
+REDELIVERY_REPORT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM raw_transactions),
+ordered AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY transaction_id
+                              ORDER BY ingested_at, source_file, line_number) AS first_rank,
+           row_number() OVER (PARTITION BY transaction_id
+                              ORDER BY ingested_at DESC, source_file DESC, line_number DESC) AS last_rank
+    FROM lines
+),
+stats AS (
+    SELECT transaction_id, count(*) AS landings,
+           count(DISTINCT (""" + ", ".join(_BUSINESS) + """)) AS versions,
+           min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+    FROM lines GROUP BY transaction_id HAVING count(*) >= 2
+),
+firsts AS (SELECT transaction_id, """ + _TEXT + """ FROM ordered WHERE first_rank = 1),
+lasts AS (SELECT transaction_id, """ + _TEXT + """ FROM ordered WHERE last_rank = 1)
+SELECT s.*,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _BUSINESS) + """],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM stats s JOIN firsts f USING (transaction_id) JOIN lasts l USING (transaction_id)"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH lines AS (
+    SELECT DISTINCT source_file, line_number, ingested_at,
+           CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                 AND regexp_full_match(time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                THEN try_strptime(date || ' ' || time, '%d/%m/%Y %H:%M:%S') END AS t
+    FROM raw_transactions
+)
+SELECT CAST(ingested_at AS DATE) AS landing_date, count(*) AS lines,
+       count(*) FILTER (WHERE t IS NULL) AS unparsed_lines,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(t) > CAST(259200000000 AS BIGINT)) AS late_lines,
+       max((epoch_us(ingested_at) - epoch_us(t)) // 86400000000) AS max_lag_days
+FROM lines GROUP BY 1"""
+
+PRICE_REPAIR_SUMMARY_SQL = CLEAN_CTE + """
+SELECT product, count(*) AS rows, count(*) FILTER (WHERE price_repaired) AS repaired_rows,
+       avg(individual_price_us) FILTER (WHERE NOT price_repaired) AS avg_listed_price,
+       avg(individual_price_us) FILTER (WHERE price_repaired) AS avg_repaired_price
+FROM clean GROUP BY product"""
+
+LABEL_REVISIONS_SQL = LABELLED_CTE + """,
+first_landing AS (SELECT transaction_id, min(ingested_at) AS f FROM raw_transactions GROUP BY 1),
+marked AS (
+    SELECT c.*,
+           CASE WHEN EXISTS (SELECT 1 FROM clean n JOIN first_landing fl USING (transaction_id)
+                             WHERE n.customer_id = c.customer_id
+                               AND n.datetime > c.datetime
+                               AND n.datetime <= c.datetime + INTERVAL 60 DAY
+                               AND fl.f <= c.datetime + INTERVAL 60 DAY) THEN 1 ELSE 0 END AS on_time
+    FROM labelled c
+)
+SELECT CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month,
+       count(*) AS rows, sum(target) AS positives, sum(on_time) AS on_time_positives,
+       sum(target) - sum(on_time) AS revised
+FROM marked GROUP BY ALL"""
+
+REPEAT_RATE_BY_PRODUCT_SQL = LABELLED_CTE + """,
+per AS (
+    SELECT product, count(*) AS rows, sum(target) AS positives, sum(target) / count(*) AS repeat_rate
+    FROM labelled WHERE complete AND product IS NOT NULL GROUP BY product
+)
+SELECT *, CAST(row_number() OVER (ORDER BY repeat_rate DESC, rows DESC, product COLLATE "binary")
+               AS INTEGER) AS rank
+FROM per"""
+
+REPEAT_RATE_ROLLUP_SQL = LABELLED_CTE + """
+SELECT 3 AS level, state, device_type, customer_login_type, count(*) AS rows, sum(target) AS positives,
+       sum(target) / count(*) AS repeat_rate
+FROM labelled WHERE complete GROUP BY state, device_type, customer_login_type
+UNION ALL
+SELECT 2, state, device_type, NULL, count(*), sum(target), sum(target) / count(*)
+FROM labelled WHERE complete GROUP BY state, device_type
+UNION ALL
+SELECT 1, state, NULL, NULL, count(*), sum(target), sum(target) / count(*)
+FROM labelled WHERE complete GROUP BY state
+UNION ALL
+SELECT 0, NULL, NULL, NULL, count(*), sum(target), sum(target) / count(*)
+FROM labelled WHERE complete"""
+
+LABEL_RATE_BY_WEEK_SQL = LABELLED_CTE + """
+SELECT CAST(date_trunc('week', datetime) AS DATE) AS week_start, count(*) AS rows,
+       sum(target) AS positives, sum(target) / count(*) AS rate, bool_and(complete) AS complete
+FROM labelled GROUP BY 1"""
+
+REPEAT_LABEL_HORIZON_SWEEP_SQL = CLEAN_CTE + """,
+h(horizon_days) AS (VALUES (7), (14), (30), (60), (90)),
+latest AS (SELECT max(datetime) AS m FROM clean),
+eligible AS (
+    SELECT h.horizon_days, c.*,
+           EXISTS (SELECT 1 FROM clean n WHERE n.customer_id = c.customer_id
+                   AND n.datetime > c.datetime
+                   AND n.datetime <= c.datetime + h.horizon_days * INTERVAL 1 DAY) AS positive
+    FROM h CROSS JOIN clean c CROSS JOIN latest
+    WHERE c.datetime + h.horizon_days * INTERVAL 1 DAY <= latest.m
+)
+SELECT h.horizon_days, count(e.transaction_id) AS rows, count(*) FILTER (WHERE e.positive) AS positives,
+       CASE WHEN count(e.transaction_id) > 0
+            THEN count(*) FILTER (WHERE e.positive) / count(e.transaction_id) END AS rate
+FROM h LEFT JOIN eligible e USING (horizon_days) GROUP BY h.horizon_days"""
+
+CUSTOMER_COHORT_ACTIVITY_SQL = CLEAN_CTE + """,
+cohorts AS (
+    SELECT customer_id, CAST(date_trunc('month', min(datetime)) AS DATE) AS cohort_month
+    FROM clean GROUP BY customer_id
+),
+activity AS (
+    SELECT k.cohort_month,
+           CAST(date_diff('month', k.cohort_month, CAST(date_trunc('month', c.datetime) AS DATE))
+                AS INTEGER) AS months_since,
+           c.customer_id
+    FROM clean c JOIN cohorts k USING (customer_id)
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT a.cohort_month, a.months_since, count(DISTINCT a.customer_id) AS customers, count(*) AS rows,
+       s.cohort_size, count(DISTINCT a.customer_id) / s.cohort_size AS retention
+FROM activity a JOIN sizes s USING (cohort_month)
+GROUP BY a.cohort_month, a.months_since, s.cohort_size"""
+
+_SCORED = LABELLED_CTE + """,
+latest_scores AS (
+    SELECT * FROM model_scores
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, model
+                               ORDER BY scored_at DESC, score_id DESC) = 1
+),
+scored AS (
+    SELECT s.transaction_id, s.model, s.model_version, s.probability, l.target, l.split,
+           l.datetime, l.complete
+    FROM latest_scores s JOIN labelled l USING (transaction_id)
+    WHERE s.probability IS NOT NULL
+),
+pairs AS (
+    SELECT p.model, p.split,
+           sum(CASE WHEN p.probability > n.probability THEN 1.0
+                    WHEN p.probability = n.probability THEN 0.5 ELSE 0 END) AS wins
+    FROM scored p JOIN scored n ON p.model = n.model AND p.split = n.split
+    WHERE p.target = 1 AND n.target = 0
+    GROUP BY p.model, p.split
+),
+auc AS (
+    SELECT s.model, s.split, count(*) AS n, sum(s.target) AS positives,
+           CASE WHEN sum(s.target) > 0 AND sum(1 - s.target) > 0
+                THEN any_value(p.wins) / (sum(s.target) * sum(1 - s.target)) END AS roc_auc
+    FROM scored s LEFT JOIN pairs p ON p.model = s.model AND p.split = s.split
+    GROUP BY s.model, s.split
+)"""
+
+LATEST_MODEL_SCORES_SQL = _SCORED + """
+SELECT transaction_id, model, model_version, probability, target, split FROM scored"""
+
+ROC_AUC_SQL = _SCORED + """
+SELECT * FROM auc"""
+
+LOG_LOSS_SQL = _SCORED + """
+SELECT model, split, count(*) AS n,
+       avg(-(target * ln(greatest(least(probability, 1 - 1e-15), 1e-15))
+             + (1 - target) * ln(1 - greatest(least(probability, 1 - 1e-15), 1e-15)))) AS log_loss
+FROM scored GROUP BY model, split"""
+
+SELECT_CHAMPION_SQL = _SCORED + """,
+v AS (
+    SELECT max(roc_auc) FILTER (WHERE model = 'random_forest') AS rf_auc,
+           max(roc_auc) FILTER (WHERE model = 'boosted_trees') AS bt_auc
+    FROM auc WHERE split = 'val'
+)
+SELECT CASE WHEN rf_auc IS NULL OR bt_auc IS NULL THEN NULL
+            WHEN bt_auc > rf_auc THEN 'boosted_trees' ELSE 'random_forest' END AS champion,
+       rf_auc, bt_auc
+FROM v"""
+
+ATTACH_PREDICTIONS_SQL = _SCORED + """
+SELECT transaction_id, any_value(target) AS y_true,
+       max(probability) FILTER (WHERE model = 'random_forest') AS y_pred_rf,
+       max(probability) FILTER (WHERE model = 'boosted_trees') AS y_pred_xgb
+FROM scored WHERE split = 'val' GROUP BY transaction_id"""
+
+ERROR_COMPARISON_SQL = _SCORED + """,
+side AS (
+    SELECT transaction_id, any_value(target) AS y_true,
+           max(probability) FILTER (WHERE model = 'random_forest') AS rf,
+           max(probability) FILTER (WHERE model = 'boosted_trees') AS bt
+    FROM scored WHERE split = 'val' GROUP BY transaction_id
+),
+judged AS (
+    SELECT *, CAST(rf >= 0.5 AS INTEGER) <> y_true AS rf_wrong,
+              CAST(bt >= 0.5 AS INTEGER) <> y_true AS bt_wrong
+    FROM side WHERE rf IS NOT NULL AND bt IS NOT NULL
+)
+SELECT y_true, CASE WHEN rf_wrong AND bt_wrong THEN 'both' WHEN rf_wrong THEN 'rf_only'
+                    ELSE 'bt_only' END AS wrong_by,
+       count(*) AS rows, avg(rf) AS avg_rf, avg(bt) AS avg_bt
+FROM judged WHERE rf_wrong OR bt_wrong GROUP BY ALL"""
+
+SCORE_CALIBRATION_SQL = _SCORED + """
+SELECT model, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(probability) AS mean_probability, avg(target) AS observed_rate
+FROM scored GROUP BY ALL"""
+
+MONITOR_MODEL_SCORES_SQL = _SCORED.replace("FROM latest_scores s JOIN labelled l USING (transaction_id)\n    WHERE s.probability IS NOT NULL", "FROM latest_scores s JOIN labelled l USING (transaction_id)\n    WHERE s.probability IS NOT NULL AND l.complete").replace("l.split,\n           l.datetime", "CAST(date_trunc('week', l.datetime) AS VARCHAR) AS split,\n           l.datetime") + """
+SELECT model, CAST(split AS DATE) AS week_start, n, positives, roc_auc,
+       (SELECT avg(-(s.target * ln(greatest(least(s.probability, 1 - 1e-15), 1e-15))
+                     + (1 - s.target) * ln(1 - greatest(least(s.probability, 1 - 1e-15), 1e-15))))
+        FROM scored s WHERE s.model = auc.model AND s.split = auc.split) AS log_loss
+FROM auc"""

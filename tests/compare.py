@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -53,7 +54,7 @@ def _equal(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date) and type(a) is not type(b):
         return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
         a, b = list(a), list(b)
