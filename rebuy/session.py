@@ -29,6 +29,9 @@ SESSION_SETTINGS = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(app_name: str = "rebuy", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -36,6 +39,10 @@ def build_session(app_name: str = "rebuy", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task; the default 1g
+            # heap is too small for tree learning.
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
