@@ -57,14 +57,19 @@ def is_whole_number_text(c: Column | str) -> Column:
     return digits_text(c).rlike(f"^[0-9]{{1,{_MAX_DIGITS}}}$")
 
 
-def rejection_reason(date: Column | str = "date", time: Column | str = "time",
+def rejection_reason(instant: Column | str,
                      amount: Column | str = "amount_us",
                      price: Column | str = "individual_price_us",
                      quantity: Column | str = "quantity",
                      customer: Column | str = "customer_id") -> Column:
-    """The first failed validation check of a raw line, or null when valid."""
-    amount, price, quantity, customer = map(_col, (amount, price, quantity, customer))
-    return (F.when(order_instant(date, time).isNull(), F.lit("bad_datetime"))
+    """The first failed validation check of a raw line, or null when valid.
+
+    ``instant`` is the parsed order instant (``order_instant``), passed as a
+    column so the parse is computed once per line.
+    """
+    instant, amount, price, quantity, customer = map(_col, (instant, amount, price, quantity,
+                                                            customer))
+    return (F.when(instant.isNull(), F.lit("bad_datetime"))
             .when(amount.isNotNull() & ~is_whole_number_text(amount), F.lit("bad_amount"))
             .when(price.isNull() | ((price != PRICE_SENTINEL) & ~is_whole_number_text(price)),
                   F.lit("bad_price"))

@@ -9,9 +9,8 @@ into the clean table, invalid ones go to the quarantine with the first check
 they fail.
 
 Plan shape: one shuffle of the landed lines on ``transaction_id`` (ids are
-spread evenly, so no hot partition) followed by a per-key top-1.  Spark
-pushes a partial top-1 below the shuffle (``WindowGroupLimit``), so exact
-copies and superseded versions are dropped map-side.
+spread evenly, so no hot partition); after it, each line's order instant is
+parsed and validated once, and a per-key top-1 keeps the current version.
 """
 
 from __future__ import annotations
@@ -44,9 +43,29 @@ def current_versions(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
     return raw.withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def with_rejection_reason(current: DataFrame) -> DataFrame:
-    """Adds ``reason``: the first validation check the line fails, or null."""
-    return current.withColumn("reason", rejection_reason())
+def with_rejection_reason(raw: DataFrame) -> DataFrame:
+    """Adds ``_instant`` (the parsed order instant) and ``reason`` (the first
+    validation check the line fails, or null).
+
+    Applied to the landed lines *before* picking current versions: the
+    window then acts as a boundary, so the parse is evaluated once per line
+    and later filters and projections read the two columns instead of
+    re-inlining the parsing expression.
+    """
+    parsed = raw.withColumn("_instant", order_instant("date", "time"))
+    return parsed.withColumn("reason", rejection_reason("_instant"))
+
+
+def validated_current_versions(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Current versions with ``_instant`` and ``reason``.
+
+    The landed lines are hash-partitioned on the key first, so the map side
+    is only a scan; parsing, validation and the per-key top-1 run after the
+    shuffle, spread over all partitions, and the window needs no further
+    exchange.
+    """
+    spread = raw.repartition(key)
+    return current_versions(with_rejection_reason(spread), key)
 
 
 def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
@@ -58,7 +77,7 @@ def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
     return validated.select(
         F.col("transaction_id"),
         F.col("customer_id"),
-        order_instant("date", "time").alias("datetime"),
+        F.col("_instant").alias("datetime"),
         F.col("product"),
         F.col("category"),
         code_of("device_type", DEVICE_CODES).alias("device_type"),
@@ -76,20 +95,20 @@ def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The clean transaction table: one row per transaction with a valid current version."""
-    validated = with_rejection_reason(current_versions(raw))
+    validated = validated_current_versions(raw)
     return clean_columns(validated.filter(F.col("reason").isNull()))
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
     """Transactions whose current version fails validation, with the first failed check."""
-    validated = with_rejection_reason(current_versions(raw))
+    validated = validated_current_versions(raw)
     return (validated.filter(F.col("reason").isNotNull())
             .select("transaction_id", "reason", "source_file", "line_number"))
 
 
 def clean_with_repair_flag(raw: DataFrame) -> DataFrame:
     """Clean rows plus ``price_repaired``: the current line's price was the sentinel."""
-    validated = with_rejection_reason(current_versions(raw)).filter(F.col("reason").isNull())
+    validated = validated_current_versions(raw).filter(F.col("reason").isNull())
     repaired = (F.col("individual_price_us") == PRICE_SENTINEL).alias("price_repaired")
     return clean_columns(validated, extra=(repaired,))
 
@@ -106,7 +125,7 @@ def write_ingest(raw: DataFrame, clean_path: str, quarantine_path: str,
     The validated current versions are computed once and persisted, then
     split into the two outputs.
     """
-    validated = with_rejection_reason(current_versions(raw)).persist()
+    validated = validated_current_versions(raw).persist()
     try:
         clean_columns(validated.filter(F.col("reason").isNull())).write.mode(mode).parquet(clean_path)
         (validated.filter(F.col("reason").isNotNull())

@@ -56,13 +56,13 @@ def as_of_clean_snapshot(spark: SparkSession, data_dir: str,
 
 def repeat_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean order labelled 1 when the customer orders again within 60 days."""
-    tl = customer_timeline(tables.clean(spark, data_dir))
+    tl = customer_timeline(tables.clean(spark, data_dir, written=True))
     return tl.select("transaction_id", "customer_id", "datetime", "target")
 
 
 def days_since_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days since the customer's previous order (0 for the first)."""
-    tl = customer_timeline(tables.clean(spark, data_dir))
+    tl = customer_timeline(tables.clean(spark, data_dir, written=True))
     return tl.select("transaction_id", "days_since_last_order")
 
 
@@ -83,13 +83,13 @@ def split_cutoffs_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean order's split: train, val, test or tail."""
-    c = tables.clean(spark, data_dir)
+    c = tables.clean(spark, data_dir, written=True)
     return time_split(c, split_cutoffs(c)).select("transaction_id", "datetime", "split")
 
 
 def split_sizes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per split and their share of all clean orders."""
-    c = tables.clean(spark, data_dir)
+    c = tables.clean(spark, data_dir, written=True)
     return split_sizes(time_split(c, split_cutoffs(c)))
 
 
@@ -102,7 +102,7 @@ def label_rate_by_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each clean order by (datetime, transaction_id)."""
-    c = tables.clean(spark, data_dir).select("transaction_id", "datetime")
+    c = tables.clean(spark, data_dir, written=True).select("transaction_id", "datetime")
     minute = F.floor(epoch_micros("datetime") / F.lit(60_000_000)).cast("bigint")
     return positions(c, ["datetime", "transaction_id"], minute).select(
         "transaction_id", "datetime", "position")
@@ -124,7 +124,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def hot_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most clean orders and their share."""
-    per_customer = (tables.clean(spark, data_dir).groupBy("customer_id")
+    per_customer = (tables.clean(spark, data_dir, written=True).groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("transactions")))
     total = per_customer.agg(F.sum("transactions").alias("_total"))
     top = per_customer.orderBy(F.desc("transactions"), "customer_id").limit(k)
@@ -139,7 +139,7 @@ def hot_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def point_in_time_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of each order from strictly earlier orders only."""
-    tl = customer_timeline(tables.clean(spark, data_dir))
+    tl = customer_timeline(tables.clean(spark, data_dir, written=True))
     return tl.select("transaction_id", *point_in_time_columns())
 
 
@@ -173,7 +173,7 @@ def customer_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customer aggregates over every clean order of the customer."""
-    tl = customer_timeline(tables.clean(spark, data_dir))
+    tl = customer_timeline(tables.clean(spark, data_dir, written=True))
     return tl.select("transaction_id", "customer_id", *_profile_columns("cust"))
 
 
@@ -286,7 +286,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of amount, unit price, quantity and day gap within 1% rank error."""
-    tl = customer_timeline(tables.clean(spark, data_dir))
+    tl = customer_timeline(tables.clean(spark, data_dir, written=True))
     return prof.approx_quartiles(tl, ["amount_us", "individual_price_us", "quantity",
                                       "days_since_last_order"])
 
@@ -379,7 +379,7 @@ def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timeline_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(customer_timeline(tables.clean(spark, data_dir)), "timeline")
+    return materialize(customer_timeline(tables.clean(spark, data_dir, written=True)), "timeline")
 
 
 # ---------------------------------------------------------------- stored model scores
@@ -434,3 +434,59 @@ def monitor_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted vs observed repeat rate in ten probability bins per model."""
     return ev.score_calibration(_scored(spark, data_dir))
+
+
+def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile of the order data as one long table.
+
+    ``(section, item, metric, value, text)``: shape, column types and
+    non-null counts, nulls, repeats, exact distinct counts, the numeric
+    summary, value frequencies, monthly counts and column dependencies.  The
+    landed and clean tables are each read once per profile from written
+    copies, so the profiles share one ingest.
+    """
+    raw = materialize(tables.landed(spark, data_dir), "landed")
+    clean = materialize(clean_transactions(raw), "clean")
+    current = prof.current_rows(raw)
+
+    def rows(df, section, item, metric_values, text=None):
+        cols = []
+        for metric, value in metric_values:
+            cols.append(F.struct(F.lit(metric).alias("metric"),
+                                 F.col(value).cast("double").alias("value")))
+        exploded = df.select(F.lit(section).alias("section"),
+                             (F.col(item).cast("string") if item else F.lit(None).cast("string"))
+                             .alias("item"),
+                             (F.col(text).cast("string") if text else F.lit(None).cast("string"))
+                             .alias("text"),
+                             F.explode(F.array(*cols)).alias("m"))
+        return exploded.select("section", "item", "m.metric", "m.value", "text")
+
+    parts = [
+        rows(prof.table_shape({"raw": raw, "clean": clean}), "shape", "table_name",
+             [("rows", "rows"), ("columns", "columns")]),
+        rows(prof.column_info(raw), "column_info", "column_name",
+             [("position", "position"), ("non_null", "non_null")], text="data_type"),
+        rows(prof.null_counts(raw), "null_counts", "column_name", [("nulls", "nulls")]),
+        rows(prof.duplicate_count(raw, BUSINESS_COLUMNS), "duplicates", None,
+             [("rows", "rows"), ("exact_repeats", "exact_repeats"),
+              ("business_repeats", "business_repeats")]),
+        rows(prof.distinct_counts(clean), "distinct_counts", "column_name",
+             [("distinct_values", "distinct_values")]),
+        rows(prof.numeric_summary(clean, _DESCRIBED, ["datetime"]), "describe", "column_name",
+             [(m, m) for m in ("count", "mean", "std", "min", "q1", "median", "q3", "max")]),
+        rows(prof.value_counts(current, _PROFILED).withColumn(
+            "item", F.concat_ws("=", "column_name", "value")), "value_counts", "item",
+             [("count", "count"), ("share", "share"), ("rank", "rank")]),
+        rows(prof.monthly_counts(clean).withColumn(
+            "item", F.format_string("%04d-%02d", "year", "month")), "monthly_counts", "item",
+             [("transaction_count", "transaction_count"), ("position", "position")],
+             text="month_name"),
+        rows(prof.dependency_check(current, _DEPENDENCIES).withColumn(
+            "item", F.concat_ws("->", "determinant", "dependent")), "dependencies", "item",
+             [("groups", "groups"), ("violating_groups", "violating_groups")], text="holds"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

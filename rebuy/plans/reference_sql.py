@@ -684,3 +684,11 @@ SELECT model, CAST(split AS DATE) AS week_start, n, positives, roc_auc,
                      + (1 - s.target) * ln(1 - greatest(least(s.probability, 1 - 1e-15), 1e-15))))
         FROM scored s WHERE s.model = auc.model AND s.split = auc.split) AS log_loss
 FROM auc"""
+
+STREAM_REPEAT_LABELS_SQL = LABELLED_CTE + """
+SELECT transaction_id, customer_id, datetime, target FROM labelled WHERE complete"""
+
+STREAM_HOURLY_ACTIVITY_SQL = CLEAN_CTE + """
+SELECT date_trunc('hour', datetime) AS window_start, state, count(*) AS orders,
+       sum(amount_us) AS amount
+FROM clean GROUP BY ALL"""
