@@ -32,10 +32,11 @@ def target_encoding_fit(train_rows: DataFrame, columns: list[str] = ENCODED_COLU
                  .groupBy(F.col("kv.column_name").alias("column_name"),
                           F.col("kv.value").alias("value"))
                  .agg(F.count(F.lit(1)).alias("train_rows"), F.avg("_y").alias("target_mean")))
-    prior = train_rows.agg(F.count(F.lit(1)).alias("train_rows"), F.avg(label).alias("target_mean"))
+    prior = train_rows.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m"))).scalar()
     names = train_rows.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    priors = names.crossJoin(F.broadcast(prior)).select(
-        "column_name", F.lit(None).cast("string").alias("value"), "train_rows", "target_mean")
+    priors = names.select("column_name", F.lit(None).cast("string").alias("value"),
+                          prior.getField("n").alias("train_rows"),
+                          prior.getField("m").alias("target_mean"))
     return per_value.unionByName(priors)
 
 
@@ -43,9 +44,8 @@ def attach_encoding_lookups(rows: DataFrame, fit: DataFrame,
                             columns: list[str] = ENCODED_COLUMNS) -> DataFrame:
     """Adds ``_m_<column>`` (train mean of the exact value, null if unseen or
     null) for each column, and ``_prior`` (the overall train mean)."""
-    prior = (fit.filter(F.col("value").isNull()).groupBy()
-             .agg(F.first("target_mean").alias("_prior")))
-    out = rows.crossJoin(F.broadcast(prior))
+    prior = fit.filter(F.col("value").isNull()).select(F.max("target_mean")).scalar()
+    out = rows.withColumn("_prior", prior)
     for c in columns:
         lookup = (fit.filter((F.col("column_name") == c) & F.col("value").isNotNull())
                   .select(F.col("value").alias(f"_v_{c}"), F.col("target_mean").alias(f"_m_{c}")))

@@ -63,14 +63,13 @@ def duplicate_count(raw: DataFrame, business: list[str],
     distinct whole rows are counted on that narrow key; distinct business
     rows group on all business columns (nulls group together).
     """
-    rows = raw.agg(F.count(F.lit(1)).alias("rows"))
-    lines = raw.groupBy(*line_key).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("distinct_lines"))
-    biz = raw.groupBy(*business).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("distinct_business"))
-    return rows.crossJoin(lines).crossJoin(biz).select(
-        "rows", (F.col("rows") - F.col("distinct_lines")).alias("exact_repeats"),
-        (F.col("rows") - F.col("distinct_business")).alias("business_repeats"))
+    lines = raw.groupBy(*line_key).agg(F.count(F.lit(1)).alias("_c")).select(
+        F.count(F.lit(1))).scalar()
+    biz = raw.groupBy(*business).agg(F.count(F.lit(1)).alias("_c")).select(
+        F.count(F.lit(1))).scalar()
+    return raw.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", (F.col("rows") - lines).alias("exact_repeats"),
+        (F.col("rows") - biz).alias("business_repeats"))
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

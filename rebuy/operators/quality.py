@@ -33,7 +33,6 @@ def quality_report(datasets: DataFrame, checked: list[str], dataset_col: str = "
     """
     spark: SparkSession = datasets.sparkSession
     names = dataset_names or ["train", "val", "test", "full"]
-    frame = spark.createDataFrame([(n,) for n in names], f"{dataset_col} string")
 
     dup = (datasets.groupBy(dataset_col, *checked).agg(F.count(F.lit(1)).alias("_c"))
            .groupBy(dataset_col).agg(F.sum(F.col("_c") - 1).alias("violations"))
@@ -48,14 +47,14 @@ def quality_report(datasets: DataFrame, checked: list[str], dataset_col: str = "
         F.expr(f"stack({len(checked)}, {stack_expr}) as (column_name, violations)"))
 
     kinds = [(c, 0 if _numeric(datasets.schema[c].dataType) else 1) for c in checked]
-    numeric = frame.crossJoin(
-        spark.createDataFrame(kinds, "column_name string, violations bigint")).select(
-        dataset_col, F.lit("numeric").alias("check"), "column_name", "violations")
+    numeric = spark.createDataFrame(
+        [(n, "numeric", c, v) for n in names for c, v in kinds],
+        f"{dataset_col} string, check string, column_name string, violations bigint")
 
     measured = dup.unionByName(nulls)
-    expected = frame.crossJoin(
-        spark.createDataFrame([("duplicates", "*")] + [("nulls", c) for c in checked],
-                              "check string, column_name string"))
+    expected = spark.createDataFrame(
+        [(n, "duplicates", "*") for n in names] + [(n, "nulls", c) for n in names for c in checked],
+        f"{dataset_col} string, check string, column_name string")
     filled = (expected.join(measured, [dataset_col, "check", "column_name"], "left")
               .withColumn("violations", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")))
     return filled.unionByName(numeric)

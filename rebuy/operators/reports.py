@@ -18,11 +18,11 @@ HORIZONS_DAYS = [7, 14, 30, 60, 90]
 def with_latest(rows: DataFrame, of: DataFrame | None = None, ts: str = "datetime") -> DataFrame:
     """Attach the latest instant of ``of`` (default ``rows``) to every row.
 
-    The latest instant is a one-row aggregate, so the broadcast is bounded.
+    The latest instant is a scalar subquery: computed once, no join.
     """
     src = rows if of is None else of
-    latest = src.agg(F.max(ts).alias("_latest"), F.max("_u").alias("_latest_u"))
-    return rows.crossJoin(F.broadcast(latest))
+    latest = src.select(F.struct(F.max(ts).alias("t"), F.max("_u").alias("u"))).scalar()
+    return rows.withColumns({"_latest": latest.getField("t"), "_latest_u": latest.getField("u")})
 
 
 def complete_flag(horizon_days: int = 60, ts: str = "datetime") -> Column:
@@ -71,7 +71,8 @@ def horizon_sweep(labelled: DataFrame, horizons: list[int] = HORIZONS_DAYS) -> D
     rows = with_latest(labelled)
     spark = labelled.sparkSession
     hs = spark.createDataFrame([(h,) for h in horizons], "horizon_days int")
-    crossed = rows.select("_u", "_latest_u", "next_gap_micros").crossJoin(F.broadcast(hs))
+    crossed = rows.select("_u", "_latest_u", "next_gap_micros",
+                          F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days"))
     h_micros = F.col("horizon_days").cast("bigint") * F.lit(MICROS_PER_DAY)
     eligible = crossed.filter(F.col("_u") + h_micros <= F.col("_latest_u"))
     per = eligible.groupBy("horizon_days").agg(

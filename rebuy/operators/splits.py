@@ -5,8 +5,8 @@ minus a calendar holdout (two months by default, clamped to the month's last
 day and keeping the time of day); validation and test each span a week
 before it.  Rows at or after ``test_end`` form the unlabelled ``tail``.
 
-The cutoffs are a one-row aggregate, so attaching them is a broadcast of one
-row: the size bound is structural, not a guess.
+The cutoffs are a one-row aggregate; they are attached to rows as a scalar
+subquery (computed once, no join).
 """
 
 from __future__ import annotations
@@ -35,18 +35,22 @@ def split_of(ts_col, train_end, val_end, test_end):
             .otherwise(F.lit("tail")))
 
 
-def with_cutoffs(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Attach the one-row cutoffs to every row (broadcast of a single row)."""
-    return rows.crossJoin(F.broadcast(cutoffs))
+CUTOFF_FIELDS = ["max_datetime", "train_end", "val_end", "test_end"]
+
+
+def cutoff_values(cutoffs: DataFrame) -> dict:
+    """The four cutoffs as scalar-subquery columns (one subquery, four fields)."""
+    one = cutoffs.select(F.struct(*CUTOFF_FIELDS)).scalar()
+    return {name: one.getField(name) for name in CUTOFF_FIELDS}
 
 
 def time_split(rows: DataFrame, cutoffs: DataFrame, ts: str = "datetime",
                keep_cutoffs: bool = False) -> DataFrame:
     """Adds ``split``: train, val, test or tail, by half-open cutoff ranges."""
-    out = with_cutoffs(rows, cutoffs).withColumn(
-        "split", split_of(F.col(ts), F.col("train_end"), F.col("val_end"), F.col("test_end")))
-    if not keep_cutoffs:
-        out = out.drop("max_datetime", "train_end", "val_end", "test_end")
+    c = cutoff_values(cutoffs)
+    out = rows.withColumn("split", split_of(F.col(ts), c["train_end"], c["val_end"], c["test_end"]))
+    if keep_cutoffs:
+        out = out.withColumns(c)
     return out
 
 

@@ -126,13 +126,12 @@ def hot_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most clean orders and their share."""
     per_customer = (tables.clean(spark, data_dir, written=True).groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("transactions")))
-    total = per_customer.agg(F.sum("transactions").alias("_total"))
+    total = per_customer.select(F.sum("transactions")).scalar()
     top = per_customer.orderBy(F.desc("transactions"), "customer_id").limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("transactions"), "customer_id")))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "customer_id", "transactions", (F.col("transactions") / F.col("_total")).alias("share"),
-        F.col("rank").cast("int"))
+    return ranked.select("customer_id", "transactions", (F.col("transactions") / total).alias("share"),
+                         F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- customer features
