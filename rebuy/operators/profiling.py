@@ -101,25 +101,27 @@ def numeric_summary(df: DataFrame, columns: list[str], ts_columns: list[str] = (
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
     Timestamp columns are summarised in seconds since 1970-01-01, without a
-    standard deviation.
+    standard deviation.  Moments come from one aggregate pass; the exact
+    quartiles from ``exact_quantiles`` (a distributed selection).
     """
-    exprs = []
+    from rebuy.operators.quantiles import exact_quantiles
+
     names = list(columns) + list(ts_columns)
+    exprs = {c: (epoch_micros(c) / F.lit(1_000_000.0)) if c in ts_columns else F.col(c).cast("double")
+             for c in names}
+    moments = []
     for c in names:
-        v = (epoch_micros(c) / F.lit(1_000_000.0)) if c in ts_columns else F.col(c).cast("double")
+        v = exprs[c]
         std = F.lit(None).cast("double") if c in ts_columns else F.stddev_samp(v)
-        exprs.append(F.struct(
-            F.count(v).alias("count"), F.avg(v).alias("mean"), std.alias("std"),
-            F.min(v).alias("min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-            F.max(v).alias("max")).alias(c))
-    agg = df.agg(*exprs)
+        moments.append(F.struct(F.count(v).alias("count"), F.avg(v).alias("mean"), std.alias("std"),
+                                F.min(v).alias("min"), F.max(v).alias("max")).alias(c))
     parts = ", ".join(f"'{n}', `{n}`" for n in names)
-    long = agg.select(F.expr(f"stack({len(names)}, {parts}) as (column_name, s)"))
-    return long.select(
+    long = df.agg(*moments).select(F.expr(f"stack({len(names)}, {parts}) as (column_name, s)"))
+    quarts = exact_quantiles(df, exprs, [0.25, 0.5, 0.75])
+    return long.join(quarts, "column_name", "left").select(
         "column_name", F.col("s.count").cast("bigint").alias("count"), F.col("s.mean").alias("mean"),
         F.when(F.col("s.count") >= 2, F.col("s.std")).alias("std"), F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("q1"), F.col("s.q")[1].alias("median"), F.col("s.q")[2].alias("q3"),
+        F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"),
         F.col("s.max").alias("max"))
 
 
