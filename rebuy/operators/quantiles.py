@@ -5,9 +5,11 @@ column in one aggregation buffer.  Here the selection is distributed:
 
 1. values are reduced to ``(column, value) -> count`` with partial
    aggregation, so heavy repeats collapse before the shuffle;
-2. approximate quantiles (``percentile_approx``) provide up to
-   ``n_ranges - 1`` splitters per column, cutting the distinct values into
-   ranges of balanced weight (a bounded summary: columns x ranges numbers);
+2. approximate quantiles (``percentile_approx``) provide splitters per
+   column, cutting the values into ranges of balanced weight; the number of
+   ranges follows the column's approximate distinct count, so a range holds
+   a bounded number of distinct values (a bounded summary on the driver:
+   columns x ranges numbers);
 3. per-range counts and their running sums locate the range holding each
    target rank;
 4. only those ranges are ranked value by value to read the values at ranks
@@ -26,18 +28,29 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, columns: dict, probs: list[float],
-                    n_ranges: int = 1000, accuracy: int = 10_000) -> DataFrame:
+                    values_per_range: int = 1_000_000, n_ranges: int | None = None,
+                    max_ranges: int = 65_536) -> DataFrame:
     """``(column_name, n, q_<i> for each prob)`` over non-null values.
 
     ``columns`` maps a column name to the (numeric) expression to summarise.
+    Each column is cut into enough ranges that a range holds about
+    ``values_per_range`` distinct values (from an approximate distinct
+    count), unless ``n_ranges`` fixes the number.
     """
     spark = df.sparkSession
     names = list(columns)
     values = df.select(*[columns[c].cast("double").alias(c) for c in names])
 
-    # Splitters: a bounded summary (at most n_ranges - 1 numbers per column).
-    fracs = [i / n_ranges for i in range(1, n_ranges)]
-    approx = values.agg(*[F.percentile_approx(c, fracs, accuracy).alias(c) for c in names]).collect()[0]
+    # Splitters: a bounded summary (at most max_ranges - 1 numbers per column).
+    if n_ranges is None:
+        distinct = values.agg(*[F.approx_count_distinct(c).alias(c) for c in names]).collect()[0]
+        ranges = {c: int(min(max_ranges, max(2, math.ceil((distinct[c] or 0) / values_per_range))))
+                  for c in names}
+    else:
+        ranges = {c: n_ranges for c in names}
+    approx = values.agg(*[
+        F.percentile_approx(c, [i / ranges[c] for i in range(1, ranges[c])], 10 * ranges[c]).alias(c)
+        for c in names]).collect()[0]
     splits = []
     for c in names:
         cuts = sorted(set(v for v in (approx[c] or []) if v is not None and math.isfinite(v)))
