@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rebuy.functions.calendar import (MICROS_PER_DAY, epoch_micros, is_weekend, is_working_time,
-                                      month_name)
+from rebuy.functions.calendar import epoch_micros, is_weekend, is_working_time, month_name
 from rebuy.operators import datasets as ds_ops
 from rebuy.operators import evaluation as ev
 from rebuy.operators import landing_audit as audit
@@ -233,10 +232,6 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Da
     return stratified_time_folds(lab, n_folds).select("transaction_id", "target", "fold")
 
 
-def _day_bucket(ts: str = "datetime"):
-    return F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("bigint")
-
-
 # ---------------------------------------------------------------- profiling
 
 _PROFILED = ["product", "category", "gender", "device_type", "state", "customer_login_type"]

@@ -7,11 +7,14 @@ argument; nothing here names a particular location.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from rebuy.operators.datasets import feature_datasets, labelled_rows
 from rebuy.operators.ingest import clean_transactions
-from rebuy.session import materialize, path_join
+from rebuy.session import path_join, work_dir
 from rebuy.sources.landing import read_landed_lines, read_manifest, read_model_scores
 
 
@@ -32,6 +35,44 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_model_scores(spark, table_path(data_dir, "model_scores"))
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Paths, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
+
+
+# Written derived tables of this session: (kind, input fingerprint, params) -> path.
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _written(spark: SparkSession, kind: str, data_dir: str, params: dict, build) -> DataFrame:
+    """A derived table written once per session and input version, then read back.
+
+    Later calls with the same landed files (same paths, sizes and
+    modification times) and parameters read the written table instead of
+    recomputing it; changed input gives a new fingerprint and a new table.
+    """
+    key = (kind, id(spark.sparkContext), input_fingerprint(spark, table_path(data_dir, "raw_transactions")),
+           tuple(sorted(params.items())))
+    path = _WRITTEN.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            _WRITTEN.pop(key, None)
+    path = work_dir(spark, kind)
+    build().write.mode("overwrite").parquet(path)
+    _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
 def clean(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
     """The clean transaction table derived from the landed lines.
 
@@ -39,14 +80,18 @@ def clean(spark: SparkSession, data_dir: str, written: bool = False) -> DataFram
     and read back, for plans that read it more than once (the split cutoffs
     are an aggregate over all clean rows, read again for the split itself).
     """
-    df = clean_transactions(landed(spark, data_dir))
-    return materialize(df, "clean") if written else df
+    if written:
+        return _written(spark, "clean", data_dir, {},
+                        lambda: clean_transactions(landed(spark, data_dir)))
+    return clean_transactions(landed(spark, data_dir))
 
 
 def labelled(spark: SparkSession, data_dir: str, written: bool = False, **params) -> DataFrame:
     """Clean rows with split, label and per-customer series columns."""
-    df = labelled_rows(clean(spark, data_dir, written=True), **params)
-    return materialize(df, "labelled") if written else df
+    if written:
+        return _written(spark, "labelled", data_dir, params,
+                        lambda: labelled_rows(clean(spark, data_dir, written=True), **params))
+    return labelled_rows(clean(spark, data_dir, written=True), **params)
 
 
 def datasets(spark: SparkSession, data_dir: str, **params) -> DataFrame:
