@@ -8,6 +8,7 @@ Commands:
 * ``features``   -- model datasets, gate report, encodings and profiles.
 * ``train``      -- tune both models, select, refit, test, save the champion.
 * ``score``      -- append the champion's probabilities to a scores table.
+* ``monitor``    -- append weekly ROC-AUC and log-loss per model.
 * ``query NAME`` -- run a named query and write its result.
 
 Spans of the split (``--holdout-months``, ``--val-days``, ``--test-days``)
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rebuy", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("command", choices=["ingest", "snapshot", "reconcile", "features", "train",
-                                            "score", "query"])
+                                            "score", "monitor", "query"])
     parser.add_argument("name", nargs="?", help="query name for the query command")
     parser.add_argument("--data", required=True, help="folder with the landed tables")
     parser.add_argument("--out", required=True, help="output folder")
@@ -66,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "score":
         jobs.score_job(spark, args.data, path_join(args.out, "model_scores"), args.version,
                        store=path_join(args.out, "models"))
+    elif args.command == "monitor":
+        jobs.monitor_job(spark, args.data, path_join(args.out, "model_monitoring"))
     else:
         fns = _query_functions()
         if args.name not in fns:

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rebuy.operators.datasets import DATASET_COLUMNS, feature_datasets, labelled_rows
 from rebuy.operators.encoding import target_encoding_fit
@@ -95,3 +96,16 @@ def score_job(spark: SparkSession, data_dir: str, scores_path: str, version: str
     ds = tables.datasets(spark, data_dir).filter(F.col("dataset") == "full")
     scored = modeling.score_with(model, family, ds, version, datetime.utcnow())
     scored.write.mode("append").parquet(scores_path)
+
+
+def monitor_job(spark: SparkSession, data_dir: str, monitor_path: str) -> None:
+    """Append the weekly ROC-AUC and log-loss of each model to the monitoring
+    table; weeks already in the table are not appended again."""
+    from rebuy.plans.queries import monitor_model_scores
+    weekly = monitor_model_scores(spark, data_dir)
+    try:
+        seen = spark.read.parquet(monitor_path).select("model", "week_start")
+        weekly = weekly.join(seen, ["model", "week_start"], "left_anti")
+    except AnalysisException:
+        pass
+    weekly.write.mode("append").parquet(monitor_path)

@@ -28,8 +28,10 @@ def test_upsert_resume_and_replay(spark, sf0001):
     assert_same(jobs.label_table(spark, state), labels, keys=["transaction_id"])
     # replaying a committed batch changes nothing
     batch = sorted(committed(spark, jobs.versions_path(state)))[0]
-    assignment = jobs.file_batches(raw, 6)
-    files = assignment.filter(assignment.batch == batch).select("source_file")
+    assert batch in committed(spark, state + "/committed_files")
+    from rebuy.streaming.version_log import read_log
+    files = read_log(spark, state + "/committed_files").filter(f"batch_id = {batch}").select(
+        "source_file")
     jobs.apply_batch(spark, raw.join(files, "source_file", "left_semi"), state, batch, labels=True)
     assert_same(jobs.clean_table(spark, state), expected, keys=["transaction_id"])
     assert_same(jobs.label_table(spark, state), labels, keys=["transaction_id"])
@@ -39,11 +41,23 @@ def test_stream_stop_and_restart(spark, sf0001):
     raw = tables.landed(spark, sf0001)
     landing = jobs.stage_landing_files(raw, _fresh() + "/landing", months_per_file=6)
     state = _fresh()
-    jobs.stream_ingest(spark, landing, state, hourly=True, max_batches=2)
-    jobs.stream_ingest(spark, landing, state, hourly=True)
+    jobs.stream_ingest(spark, landing, state, labels=True, hourly=True, max_batches=2)
+    jobs.stream_ingest(spark, landing, state, labels=True, hourly=True)
     expected = Q.ingest_raw_transactions(spark, sf0001).toPandas()
     assert_same(jobs.clean_table(spark, state), expected, keys=["transaction_id"])
     from tests.compare import duckdb_frame
     from rebuy.plans.reference_sql import STREAM_HOURLY_ACTIVITY_SQL
     assert_same(jobs.hourly_table(spark, state), duckdb_frame(sf0001, STREAM_HOURLY_ACTIVITY_SQL),
                 keys=["window_start", "state"])
+    from rebuy.plans.reference_sql import STREAM_REPEAT_LABELS_SQL
+    assert_same(jobs.closed_labels(spark, state), duckdb_frame(sf0001, STREAM_REPEAT_LABELS_SQL),
+                keys=["transaction_id"])
+
+
+def test_upsert_resumes_with_other_batch_boundaries(spark, sf0001):
+    raw = tables.landed(spark, sf0001)
+    state = _fresh()
+    jobs.upsert_batches(spark, raw, state, months_per_batch=6, stop_after=3)
+    jobs.upsert_batches(spark, raw, state, months_per_batch=1)
+    expected = Q.ingest_raw_transactions(spark, sf0001).toPandas()
+    assert_same(jobs.clean_table(spark, state), expected, keys=["transaction_id"])
