@@ -8,9 +8,10 @@ line_number)``.  The current version is validated; valid ones are cleaned
 into the clean table, invalid ones go to the quarantine with the first check
 they fail.
 
-Plan shape: one shuffle of the landed lines on ``transaction_id`` (ids are
-spread evenly, so no hot partition); after it, each line's order instant is
-parsed and validated once, and a per-key top-1 keeps the current version.
+Plan shape: each landed line is parsed and validated once in the map tasks;
+a partial top-1 per ``transaction_id`` drops copies and superseded versions
+there (``WindowGroupLimit``), then one shuffle on ``transaction_id`` and the
+final top-1 keep the current version.
 """
 
 from __future__ import annotations
@@ -59,13 +60,12 @@ def with_rejection_reason(raw: DataFrame) -> DataFrame:
 def validated_current_versions(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Current versions with ``_instant`` and ``reason``.
 
-    The landed lines are hash-partitioned on the key first, so the map side
-    is only a scan; parsing, validation and the per-key top-1 run after the
-    shuffle, spread over all partitions, and the window needs no further
-    exchange.
+    Spark runs the per-key top-1 in two steps: a partial top-1 in every map
+    task before the shuffle and the final one after it.  The partial step
+    drops exact copies and superseded versions map-side, so even a line
+    loaded many times reaches the shuffle at most once per map task.
     """
-    spread = raw.repartition(key)
-    return current_versions(with_rejection_reason(spread), key)
+    return current_versions(with_rejection_reason(raw), key)
 
 
 def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:

@@ -222,3 +222,32 @@ def current_rows(raw: DataFrame) -> DataFrame:
 def month_start(ts: str | Column) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")
+
+
+def first_distinct_lines(raw: DataFrame, n: int,
+                         order: tuple[str, ...] = ("ingested_at", "source_file", "line_number"),
+                         line_key: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """The ``n`` distinct landed lines first in ``order``, with ``position`` 1..n.
+
+    Each map task keeps a running top-``n`` of distinct lines over its Arrow
+    batches (copies of a line collapse there), so at most ``n`` rows per
+    task reach the single final task, however many copies a line has.
+    """
+    schema = raw.schema
+    cols = list(raw.columns)
+
+    def top_distinct(batches):
+        import pandas as pd
+        best = None
+        for pdf in batches:
+            pdf = pdf.drop_duplicates(subset=list(line_key))
+            best = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+            best = (best.drop_duplicates(subset=list(line_key))
+                    .sort_values(list(order), kind="stable").head(n))
+        if best is not None:
+            yield best[cols]
+
+    local = raw.mapInPandas(top_distinct, schema)
+    w = Window.orderBy(*order)
+    ranked = local.dropDuplicates(list(line_key)).withColumn("position", F.row_number().over(w))
+    return ranked.filter(F.col("position") <= n).select(F.col("position").cast("int"), *cols)

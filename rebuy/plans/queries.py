@@ -108,17 +108,8 @@ def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` distinct landed lines in landing order.
-
-    ``dense_rank() <= n`` over the landing order lets Spark keep only each
-    task's top lines before the single-partition exchange; exact copies share
-    a rank and are dropped afterwards.
-    """
-    raw = tables.landed(spark, data_dir)
-    order = Window.orderBy("ingested_at", "source_file", "line_number")
-    top = raw.withColumn("position", F.dense_rank().over(order)).filter(F.col("position") <= n)
-    return (top.dropDuplicates(["source_file", "line_number"])
-            .select(F.col("position").cast("int").alias("position"), *raw.columns))
+    """The first ``n`` distinct landed lines in landing order (copies once)."""
+    return prof.first_distinct_lines(tables.landed(spark, data_dir), n)
 
 
 def hot_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -75,3 +75,17 @@ def test_missing_required_column_fails(spark):
     df = landed_frame(spark, [landed_line(1, 10, "01/02/2024", "10:00:00", "Hat", "10", "10", 1)])
     with pytest.raises(MissingColumnsError):
         bind_by_name(df.drop("quantity"), RAW_SCHEMA, REQUIRED_RAW_COLUMNS)
+
+
+def test_preview_counts_copies_once(spark):
+    from rebuy.operators.profiling import first_distinct_lines
+    rows = []
+    for i in range(8):
+        line = landed_line(100 + i, 10, "01/02/2024", "10:00:00", "Hat", "10", "10", 1,
+                           source_file="f.csv", line_number=2 + i,
+                           ingested_at=dt.datetime(2024, 3, 1, 0, i))
+        rows.extend([line] * (50 if i == 1 else 1))
+    raw = landed_frame(spark, rows).repartition(4)
+    out = first_distinct_lines(raw, 5).orderBy("position").collect()
+    assert [r["position"] for r in out] == [1, 2, 3, 4, 5]
+    assert [r["line_number"] for r in out] == [2, 3, 4, 5, 6]
