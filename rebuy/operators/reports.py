@@ -106,3 +106,22 @@ def customer_cohort_activity(clean: DataFrame, key: str = "customer_id",
         "cohort_month", "months_since", F.col("customers").cast("bigint"),
         F.col("rows").cast("bigint"), F.col("cohort_size").cast("bigint"),
         (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+def customer_rfm(clean: DataFrame, key: str = "customer_id", ts: str = "datetime") -> DataFrame:
+    """Recency, frequency and monetary value per customer as of the latest order.
+
+    ``recency_days``: whole days from the customer's last order to the latest
+    clean order; ``orders``, ``revenue`` (sum of amounts), ``avg_order_value``,
+    ``first_order`` and ``last_order``.  One grouped aggregate with map-side
+    partial aggregation; the latest instant is a scalar subquery.
+    """
+    from rebuy.functions.calendar import epoch_micros, whole_days
+    latest = clean.select(F.max(ts)).scalar()
+    per = clean.groupBy(key).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount_us").alias("revenue"),
+        F.min(ts).alias("first_order"), F.max(ts).alias("last_order"))
+    recency = whole_days(epoch_micros(latest) - epoch_micros(F.col("last_order")))
+    return per.select(key, recency.alias("recency_days"), F.col("orders").cast("bigint"),
+                      F.col("revenue").cast("bigint"), (F.col("revenue") / F.col("orders")).alias("avg_order_value"),
+                      "first_order", "last_order")

@@ -475,3 +475,8 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of every customer, for segmenting buyers."""
+    return reports.customer_rfm(tables.clean(spark, data_dir, written=True))

@@ -692,3 +692,11 @@ STREAM_HOURLY_ACTIVITY_SQL = CLEAN_CTE + """
 SELECT date_trunc('hour', datetime) AS window_start, state, count(*) AS orders,
        sum(amount_us) AS amount
 FROM clean GROUP BY ALL"""
+
+CUSTOMER_RFM_SQL = CLEAN_CTE + """
+SELECT customer_id,
+       (epoch_us((SELECT max(datetime) FROM clean)) - epoch_us(max(datetime))) // 86400000000
+           AS recency_days,
+       count(*) AS orders, sum(amount_us) AS revenue, sum(amount_us) / count(*) AS avg_order_value,
+       min(datetime) AS first_order, max(datetime) AS last_order
+FROM clean GROUP BY customer_id"""
