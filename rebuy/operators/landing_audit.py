@@ -47,6 +47,13 @@ def redelivery_report(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
     """
     biz = list(BUSINESS_COLUMNS)
     as_text = F.struct(*[F.col(c).cast("string").alias(c) for c in biz])
+    # Transactions with two or more distinct lines, found with hash
+    # aggregates on narrow keys; the wide per-version work below only runs
+    # on their lines.
+    redelivered = (raw.groupBy(key, "source_file", "line_number").agg(F.count(F.lit(1)).alias("_c"))
+                   .groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+                   .filter(F.col("_lines") >= 2).select(key))
+    raw = raw.join(redelivered, key, "left_semi")
     # One row per distinct line (exact copies collapse), keyed by transaction.
     lines = raw.groupBy(key, "source_file", "line_number").agg(
         F.first(as_text).alias("_biz"), F.max("ingested_at").alias("ingested_at"))
