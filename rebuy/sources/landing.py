@@ -7,7 +7,7 @@ fails the read immediately instead of surfacing later as a null column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,7 +167,6 @@ def read_landed_csv(spark: SparkSession, path: str,
     # Line numbers within each file: the header is line 1.  The CSV reader
     # splits a file into ranges, so lines are numbered by byte position.
     df = df.withColumn("_pos", F.monotonically_increasing_id())
-    from pyspark.sql import Window
     w = Window.partitionBy("source_file").orderBy("_pos")
     df = df.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint")).drop("_pos")
     return bind_by_name(df, RAW_SCHEMA, REQUIRED_RAW_COLUMNS)
@@ -192,3 +191,20 @@ def stream_landed_lines(spark: SparkSession, path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def drop_columns(df: DataFrame, columns: list[str], strict: bool = True) -> DataFrame:
+    """Drop columns, failing on a missing one unless ``strict`` is off.
+
+    Spark's ``drop`` ignores unknown names, which would hide a renamed or
+    missing export column.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if strict and missing:
+        raise MissingColumnsError(f"cannot drop missing columns: {missing}")
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
+# Export columns the model never uses: the repeated state header, the
+# constant country, the city (fixed by the state) and the year-month text.
+UNUSED_EXPORT_COLUMNS = ["state_1", "country", "city", "year_month"]
