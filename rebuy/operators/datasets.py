@@ -24,6 +24,7 @@ from rebuy.operators.encoding import (ENCODED_COLUMNS, attach_encoding_lookups,
                                       encoded_value, target_encoding_fit)
 from rebuy.operators.splits import split_cutoffs, time_split
 from rebuy.operators.timeline import DEFAULT_HORIZON_DAYS, customer_timeline
+from rebuy.session import materialize
 
 DATASETS = ["train", "val", "test", "full"]
 
@@ -75,7 +76,10 @@ def _unaliased(scope: str) -> list[Column]:
 def feature_datasets(labelled: DataFrame, fit: DataFrame | None = None) -> DataFrame:
     """One row per (dataset, transaction_id) with the 22 features and ``target``."""
     if fit is None:
-        fit = target_encoding_fit(labelled.filter(F.col("split") == "train"))
+        # The fit is read by four lookups and the prior: write it once (it
+        # holds one row per distinct value) instead of aggregating five times.
+        fit = materialize(target_encoding_fit(labelled.filter(F.col("split") == "train")),
+                          "encodings")
     looked_up = attach_encoding_lookups(labelled, fit)
     datasets = F.when(F.col("split") == "tail", F.array(F.lit("full"))).otherwise(
         F.array(F.col("split"), F.lit("full")))
