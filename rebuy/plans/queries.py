@@ -332,8 +332,7 @@ def price_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: labels that only late-landing next orders turned positive."""
     raw = tables.landed(spark, data_dir)
-    lab = customer_timeline(tables.clean(spark, data_dir, written=True))
-    return audit.label_revisions(lab, audit.first_landing(raw))
+    return audit.label_revisions(tables.timeline(spark, data_dir), audit.first_landing(raw))
 
 
 # ---------------------------------------------------------------- repeat-rate reports
@@ -364,7 +363,7 @@ def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timeline_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(customer_timeline(tables.clean(spark, data_dir, written=True)), "timeline")
+    return tables.timeline(spark, data_dir)
 
 
 # ---------------------------------------------------------------- stored model scores

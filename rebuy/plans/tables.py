@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rebuy.operators.datasets import feature_datasets, labelled_rows
 from rebuy.operators.ingest import clean_transactions
+from rebuy.operators.timeline import customer_timeline
 from rebuy.session import path_join, work_dir
 from rebuy.sources.landing import read_landed_lines, read_manifest, read_model_scores
 
@@ -94,6 +95,12 @@ def labelled(spark: SparkSession, data_dir: str, written: bool = False, **params
     return labelled_rows(clean(spark, data_dir, written=True), **params)
 
 
+def timeline(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Clean rows with the per-customer series columns (no split), written once."""
+    return _written(spark, "timeline", data_dir, params,
+                    lambda: customer_timeline(clean(spark, data_dir, written=True), **params))
+
+
 def datasets(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The four model datasets (one row per dataset and transaction).
 
