@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebuy.functions.calendar import MICROS_PER_DAY, epoch_micros, whole_days
+from rebuy.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, whole_days
 from rebuy.functions.cleaning import order_instant
 from rebuy.sources.landing import BUSINESS_COLUMNS
 
@@ -105,7 +105,7 @@ def first_landing(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 
 def covered_by_interval(rows: DataFrame, horizon_days: int, key: str = "customer_id",
-                        bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+                        bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Adds ``covered``: whether some other row of the customer "covers" this row.
 
     Each row, as a candidate next order with instant ``u`` and first landing
@@ -116,7 +116,7 @@ def covered_by_interval(rows: DataFrame, horizon_days: int, key: str = "customer
     A sweep per customer: candidates and query points are sorted together by
     position (interval start for candidates, instant for queries) and a row
     is covered when the running maximum of candidate ends passes its instant.
-    The sweep runs per ``(customer, day bucket)``; the maximum of earlier
+    The sweep runs per ``(customer, hour bucket)``; the maximum of earlier
     buckets comes from a small per-bucket summary, so no task holds a whole
     customer.
     """

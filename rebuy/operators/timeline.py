@@ -8,7 +8,7 @@ can hold a large share of all rows, and a window partition is processed by a
 single task.
 
 So the series is cut into *buckets*: ``(customer_id, bucket)`` with
-``bucket = floor(epoch_micros / bucket_micros)`` (one day by default).  Every
+``bucket = floor(epoch_micros / bucket_micros)`` (one hour by default).  Every
 per-row quantity is split into a part that needs only rows of the same bucket
 (computed with row-level windows over ``(customer_id, bucket)``) and a part
 that needs other buckets, which only depends on a small *bucket summary*
@@ -29,10 +29,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebuy.functions.calendar import MICROS_PER_DAY, epoch_micros, whole_days
+from rebuy.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, whole_days
 
 DEFAULT_HORIZON_DAYS = 60
-DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
+# Buckets of one hour: a customer's orders spread over many tasks even when
+# they bunch into a few days; a customer has at most one bucket summary per
+# hour of the time span.
+DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
 # Measures summed per customer for the model's customer aggregates.
 MEASURES = {"amount_us": "bill", "individual_price_us": "price", "quantity": "qty"}

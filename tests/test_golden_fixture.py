@@ -61,11 +61,11 @@ def test_dataset_encodings_and_profiles(labelled):
     assert len(seen) == 17 + in_splits
 
 
-def test_hour_buckets_give_the_same_timeline(spark):
+def test_bucket_width_does_not_change_the_timeline(spark):
     from rebuy.operators.timeline import customer_timeline
     clean = clean_transactions(golden_raw(spark))
     cols = ["transaction_id", "target", "days_since_last_order", "prior_orders",
-            "prior_sum_bill", "prior_latest_u", "cust_gap_sum"]
-    by_day = customer_timeline(clean).select(*cols).collect()
-    by_hour = customer_timeline(clean, bucket_micros=3_600_000_000).select(*cols).collect()
-    assert sorted(by_day) == sorted(by_hour)
+            "prior_sum_bill", "prior_latest_u", "cust_gap_sum", "next_gap_micros"]
+    results = [sorted(customer_timeline(clean, bucket_micros=width).select(*cols).collect())
+               for width in (86_400_000_000, 3_600_000_000, 300_000_000)]
+    assert results[0] == results[1] == results[2]
