@@ -26,7 +26,6 @@ from rebuy.operators.quality import quality_report
 from rebuy.operators.splits import label_rate_by_split, split_cutoffs, split_sizes, time_split
 from rebuy.operators.timeline import customer_aggregates, customer_timeline, point_in_time_columns
 from rebuy.plans import tables
-from rebuy.session import materialize
 from rebuy.sources.landing import BUSINESS_COLUMNS
 
 # Default moment of the reproducible snapshot.
@@ -426,11 +425,11 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(section, item, metric, value, text)``: shape, column types and
     non-null counts, nulls, repeats, exact distinct counts, the numeric
     summary, value frequencies, monthly counts and column dependencies.  The
-    landed and clean tables are each read once per profile from written
-    copies, so the profiles share one ingest.
+    landed lines are read with column pruning by each profile; the clean
+    table is written once and shared by the profiles.
     """
-    raw = materialize(tables.landed(spark, data_dir), "landed")
-    clean = materialize(clean_transactions(raw), "clean")
+    raw = tables.landed(spark, data_dir)
+    clean = tables.clean(spark, data_dir, written=True)
     current = prof.current_rows(raw)
 
     def rows(df, section, item, metric_values, text=None):
