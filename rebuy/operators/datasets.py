@@ -23,7 +23,7 @@ from rebuy.functions.calendar import is_weekend, is_working_time
 from rebuy.operators.encoding import (ENCODED_COLUMNS, attach_encoding_lookups,
                                       encoded_value, target_encoding_fit)
 from rebuy.operators.splits import split_cutoffs, time_split
-from rebuy.operators.timeline import DEFAULT_HORIZON_DAYS, customer_timeline
+from rebuy.operators.timeline import DEFAULT_HORIZON_DAYS, aggregate_exprs, customer_timeline
 from rebuy.session import materialize
 
 DATASETS = ["train", "val", "test", "full"]
@@ -63,16 +63,6 @@ def labelled_rows(clean: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
                              train_flag=F.col("split") == "train")
 
 
-def _unaliased(scope: str) -> list[Column]:
-    n = F.col(f"{scope}_rows")
-
-    def mean(total: str) -> Column:
-        return F.when(n > 0, F.col(total) / n)
-
-    return [n.cast("bigint"), mean(f"{scope}_gap_sum"), mean(f"{scope}_sum_bill"),
-            mean(f"{scope}_sum_price"), mean(f"{scope}_sum_qty")]
-
-
 def feature_datasets(labelled: DataFrame, fit: DataFrame | None = None) -> DataFrame:
     """One row per (dataset, transaction_id) with the 22 features and ``target``."""
     if fit is None:
@@ -100,10 +90,13 @@ def feature_datasets(labelled: DataFrame, fit: DataFrame | None = None) -> DataF
 
 
 def _ordered_aggregates(ds: Column) -> list[Column]:
+    """Customer aggregates per dataset: all rows for 'full', train rows (0 when
+    the customer has none) for the others."""
+    full, train = aggregate_exprs("cust"), aggregate_exprs("train")
     by_name = {}
-    for name, f_col, t_col in zip(AGGREGATE_COLUMNS, _unaliased("cust"), _unaliased("train")):
+    for name in AGGREGATE_COLUMNS:
         zero = F.lit(0).cast("bigint" if name == "customer_num_of_transactions" else "double")
-        by_name[name] = (F.when(ds == "full", f_col).when(F.col("train_rows") > 0, t_col)
+        by_name[name] = (F.when(ds == "full", full[name]).when(F.col("train_rows") > 0, train[name])
                          .otherwise(zero).alias(name))
     return [by_name[n] for n in DATASET_COLUMNS if n in by_name]
 

@@ -148,23 +148,29 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
     return out
 
 
-def _mean(total: str, count: str) -> Column:
-    return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+def aggregate_exprs(scope: str = "cust") -> dict[str, Column]:
+    """The five model aggregates of a timeline, by name (unaliased).
 
+    ``scope`` is ``"cust"`` (every row of the customer) or ``"train"``; the
+    means are null when the scope holds no row.
+    """
+    n = F.col(f"{scope}_rows")
 
-def customer_aggregates(scope: str = "cust") -> list[Column]:
-    """The five model aggregates of a timeline, over all rows or train rows.
+    def mean(total: str) -> Column:
+        return F.when(n > 0, F.col(f"{scope}_{total}") / n)
 
-    ``scope`` is ``"cust"`` (every row of the customer) or ``"train"``.
-    """
-    n = f"{scope}_rows"
-    return [
-        F.col(n).cast("bigint").alias("customer_num_of_transactions"),
-        _mean(f"{scope}_gap_sum", n).alias("average_days_between_orders"),
-        _mean(f"{scope}_sum_bill", n).alias("customer_avg_bill"),
-        _mean(f"{scope}_sum_price", n).alias("customer_avg_price_per_item"),
-        _mean(f"{scope}_sum_qty", n).alias("customer_avg_quantity"),
-    ]
+    return {
+        "customer_num_of_transactions": n.cast("bigint"),
+        "average_days_between_orders": mean("gap_sum"),
+        "customer_avg_bill": mean("sum_bill"),
+        "customer_avg_price_per_item": mean("sum_price"),
+        "customer_avg_quantity": mean("sum_qty"),
+    }
+
+
+def customer_aggregates(scope: str = "cust") -> list[Column]:
+    """The five model aggregates as named columns."""
+    return [expr.alias(name) for name, expr in aggregate_exprs(scope).items()]
 
 
 def point_in_time_columns() -> list[Column]:

@@ -24,7 +24,8 @@ from rebuy.operators.ingest import (as_of, clean_transactions, clean_with_repair
 from rebuy.operators.ordering import positions
 from rebuy.operators.quality import quality_report
 from rebuy.operators.splits import label_rate_by_split, split_cutoffs, split_sizes, time_split
-from rebuy.operators.timeline import customer_aggregates, customer_timeline, point_in_time_columns
+from rebuy.operators.timeline import (aggregate_exprs, customer_aggregates, customer_timeline,
+                                     point_in_time_columns)
 from rebuy.plans import tables
 from rebuy.sources.landing import BUSINESS_COLUMNS
 
@@ -146,36 +147,22 @@ def train_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's training aggregates on each of its training rows."""
     lab = tables.labelled(spark, data_dir)
     return lab.filter(F.col("split") == "train").select(
-        "transaction_id", "customer_id", *_profile_columns("train"))
+        "transaction_id", "customer_id", *customer_aggregates("train"))
 
 
 def customer_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test orders with their customer's training aggregates (0 if unseen)."""
     lab = tables.labelled(spark, data_dir)
-    seen = F.col("train_rows") > 0
-    cols = [F.when(seen, c).otherwise(F.lit(0).cast(
-        "bigint" if name == "customer_num_of_transactions" else "double")).alias(name)
-        for c, name in zip(_profile_columns("train", alias=False), _PROFILE_NAMES)]
+    cols = [F.coalesce(expr, F.lit(0).cast(expr_type)).alias(name)
+            for (name, expr), expr_type in zip(aggregate_exprs("train").items(),
+                                               ["bigint", "double", "double", "double", "double"])]
     return lab.filter(F.col("split").isin("val", "test")).select("transaction_id", "split", *cols)
 
 
 def full_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customer aggregates over every clean order of the customer."""
     tl = customer_timeline(tables.clean(spark, data_dir, written=True))
-    return tl.select("transaction_id", "customer_id", *_profile_columns("cust"))
-
-
-_PROFILE_NAMES = ["customer_num_of_transactions", "average_days_between_orders",
-                  "customer_avg_bill", "customer_avg_price_per_item", "customer_avg_quantity"]
-
-
-def _profile_columns(scope: str, alias: bool = True):
-    cols = customer_aggregates(scope)
-    if alias:
-        return cols
-    n = F.col(f"{scope}_rows")
-    return [n.cast("bigint")] + [F.col(f"{scope}_{x}") / n for x in
-                                 ("gap_sum", "sum_bill", "sum_price", "sum_qty")]
+    return tl.select("transaction_id", "customer_id", *customer_aggregates("cust"))
 
 
 # ---------------------------------------------------------------- encoding and datasets
