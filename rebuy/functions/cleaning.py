@@ -82,13 +82,16 @@ def clean_amount(c: Column | str) -> Column:
     return F.coalesce(digits_text(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def repair_unit_price(price: Column | str, amount: Column, quantity: Column | str) -> Column:
+def repair_unit_price(price: Column | str, amount: str, quantity: str) -> Column:
     """Unit price as an integer; the sentinel becomes amount div quantity (truncated).
 
-    ``amount`` is the already cleaned amount.  Quantity is positive on valid rows.
+    ``amount`` names the already cleaned amount column and ``quantity`` the
+    quantity column (positive on valid rows); the division is integral, so
+    it is exact for every whole-dollar amount.
     """
-    price, quantity = _col(price), _col(quantity)
-    return (F.when(price == PRICE_SENTINEL, F.try_divide(amount, quantity).cast("bigint"))
+    price = _col(price)
+    repaired = F.expr(f"`{amount}` div nullif(`{quantity}`, 0)")
+    return (F.when(price == PRICE_SENTINEL, repaired)
             .otherwise(digits_text(price).try_cast("bigint")))
 
 

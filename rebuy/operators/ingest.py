@@ -73,7 +73,7 @@ def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
 
     ``extra`` columns or expressions are carried along after the clean columns.
     """
-    amount = clean_amount("amount_us")
+    validated = validated.withColumn("_amount", clean_amount("amount_us"))
     return validated.select(
         F.col("transaction_id"),
         F.col("customer_id"),
@@ -85,8 +85,8 @@ def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
         F.col("customer_login_type"),
         F.col("state"),
         F.col("transaction_result").cast("int").alias("transaction_result"),
-        amount.alias("amount_us"),
-        repair_unit_price("individual_price_us", amount, "quantity").alias("individual_price_us"),
+        F.col("_amount").alias("amount_us"),
+        repair_unit_price("individual_price_us", "_amount", "quantity").alias("individual_price_us"),
         F.col("quantity"),
         F.col("ingested_at"),
         *extra,
