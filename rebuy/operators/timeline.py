@@ -65,6 +65,7 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
     * ``cust_rows``, ``cust_gap_sum`` and ``cust_sum_<m>`` over all the
       customer's rows; with ``train_flag`` also ``train_rows``,
       ``train_gap_sum`` and ``train_sum_<m>`` over rows where the flag holds.
+      ``train_flag`` must depend only on the instant (as a time split does).
     * ``_u``: the instant in epoch microseconds.
     """
     if bucket_micros > MICROS_PER_DAY:
@@ -98,12 +99,16 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
     aggs = [
         F.min("_u").alias("_bmin"), F.max("_u").alias("_bmax"), F.count(F.lit(1)).alias("_n"),
         F.sum("_train").alias("_n_tr"),
-        F.min_by("_train", F.struct("_u", order_tiebreak)).alias("_first_tr"),
+        # Train flag of the bucket's first row, packed into one long so the
+        # aggregate stays hash-based: 2u + (1 - flag).  Exact because the
+        # flag depends only on the instant, so rows at one instant agree.
+        F.min(F.col("_u") * 2 + (1 - F.col("_train"))).alias("_first_key"),
     ]
     for m, short in MEASURES.items():
         aggs.append(F.sum(m).alias(f"_s_{short}"))
         aggs.append(F.sum(F.when(is_train, F.col(m))).alias(f"_s_{short}_tr"))
-    summary = base.groupBy(*part).agg(*aggs)
+    summary = base.groupBy(*part).agg(*aggs).withColumn(
+        "_first_tr", F.lit(1) - F.pmod(F.col("_first_key"), F.lit(2)))
 
     w_c = Window.partitionBy(key).orderBy("_b")
     w_c_before = w_c.rowsBetween(Window.unboundedPreceding, -1)
