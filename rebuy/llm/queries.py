@@ -13,8 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import line_dedup, packing, quality, simhash, token_files
-from rebuy.session import path_join, work_dir
+from rebuy.llm import (chat_format, line_dedup, metric_search, packing, page_text, quality,
+                       sentencepiece_codec, simhash, token_files, warc)
+from rebuy.session import materialize, path_join, work_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -65,3 +66,51 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without lines that repeat an earlier line."""
     return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), metric_search.quantized("embedding").alias("vector"))
+    return (metric_search.top_products(vectors, vectors.filter("id % 50 = 0"))
+            .withColumnRenamed("id", "vec_id"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return page_text.extract_text(table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    model = vocabulary_path(PIECE_VOCABULARY)
+    encoded = sentencepiece_codec.encode_texts(table(spark, data_dir, "documents"), model)
+    return sentencepiece_codec.decode_ids(encoded, model).select(
+        "doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Formats conversations as training examples and reads them back as digests."""
+    return chat_format.digest_examples(chat_format.expand_replies(turns))
+
+
+def archived_captures(spark: SparkSession, captures: DataFrame, date: str) -> DataFrame:
+    """Archives captures as WARC files and reassembles them: one row a capture.
+
+    The capture's number is read back from its metadata record, the line
+    ``capture: <number>``.
+    """
+    folder = work_dir(spark, "web-archive")
+    warc.write_archive(captures, folder, date)
+    records = warc.read_records(spark, folder)
+    notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    read = materialize(records.withColumn("notes", notes).drop("payload"), "warc-records")
+    number = F.regexp_extract(F.get("metadata", F.lit(0))["notes"], r"capture: (-?\d+)", 1)
+    found = warc.assemble_captures(read).select(
+        "record_id", number.cast("bigint").alias("capture_id"), "response.*").drop("record_id")
+    ids = warc.assemble_captures(read).select("record_id", number.cast("bigint").alias("original"))
+    return (found.join(ids.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+            .select("capture_id", "payload_bytes", "payload_digest", "record_type",
+                    F.col("original").alias("refers_to")))

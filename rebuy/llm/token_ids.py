@@ -14,7 +14,7 @@ from functools import lru_cache
 
 # Words kept per worker, and the longest word worth keeping.  When the table
 # is full it starts afresh: a smaller table costs time, never results.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 KEPT_WORD_CHARS = 64
 
 ID_BYTES = 4
