@@ -1,7 +1,7 @@
 """Token ids of texts from a ``tokenizers`` vocabulary file, as packed bytes.
 
-For vocabularies that drop white space, a text's ids are the ids of its
-space-separated words in order.  Words repeat far more often than they are
+For vocabularies that drop white space and case, a text's ids are the ids of
+its space-separated words in order.  Words repeat far more often than they are
 new, so each Python worker keeps the packed ids of the words it has met and
 joins them; only new words go through the tokenizer.
 """
@@ -35,6 +35,12 @@ class WordTokenizer(dict):
         self._tokenizer = Tokenizer.from_file(vocabulary)
 
     def __missing__(self, word: str) -> bytes:
+        # The vocabulary ignores case and cuts between letters and punctuation,
+        # so many new words are known ones with a capital or a final mark.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if "A" <= word[:1] <= "Z":
+            return self[word[0].lower() + word[1:]]
         ids = pack_ids(self._tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) <= KEPT_WORD_CHARS:
             if len(self) >= KEPT_WORDS:
