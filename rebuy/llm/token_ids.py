@@ -37,7 +37,7 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         # The vocabulary ignores case and cuts between letters and punctuation,
         # so many new words are known ones with a capital or a final mark.
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
             return self[word[:-1]] + self[word[-1]]
         if "A" <= word[:1] <= "Z":
             return self[word[0].lower() + word[1:]]

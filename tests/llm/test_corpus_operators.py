@@ -268,3 +268,10 @@ def test_piece_ids_match_the_library(spark):
                                                   F.lit(0).alias("toxic")))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOC)).count() == 0
+
+
+def test_word_by_word_ids_equal_whole_text_ids():
+    from rebuy.llm.token_ids import pack_ids, word_tokenizer
+    text = "It's. I'LL, A's. É. Éa. <|endoftext|>. X<|endoftext|>, ÀB., ..,. 'S. 5. İ. ΟΔΟΣ,\nB\t c"
+    assert word_tokenizer(vocabulary("word_bpe_49k.json")).encode(text) == pack_ids(
+        direct_ids([text], 0)[0][:-1])
