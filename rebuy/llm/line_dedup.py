@@ -3,8 +3,9 @@
 Lines are sets of word shingles, and a line goes when an earlier line of the
 corpus has a Jaccard similarity of at least the threshold.  The join is exact:
 a line's shingles are ordered from rare to frequent, and two similar lines must
-share one of the first few, so only those are joined.  Pairs whose sizes or
-shared positions rule out the threshold are dropped, the rest is compared.
+share one of the first few, so only those are joined.  Pairs whose sizes, shared
+positions or parity bits rule out the threshold are dropped, the rest is
+compared.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ _HASH_BITS = 64 - _LINE_BITS - _CLASS_BITS
 _GROUP_LINES, _GROUP_WORDS = 1 << _LINE_BITS, 1 << 19
 
 _LINE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()),
-                          ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))])
+                          ("size", pa.int32()), ("parity", pa.int64()), ("prefix", pa.list_(pa.int64()))])
 
 
 def _signed(value: int) -> int:
@@ -55,10 +56,11 @@ def line_words(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
             yield number, words
 
 
-def shingles(words: list[bytes]) -> list[str]:
-    """The distinct shingles of a line; a short line is one shingle."""
+def shingles(words: list[bytes]) -> set[int]:
+    """64-bit hashes of a line's distinct shingles; a short line is one shingle."""
     starts = range(max(1, len(words) - SHINGLE_WORDS + 1))
-    return list({b" ".join(words[i:i + SHINGLE_WORDS]).decode() for i in starts})
+    return {_signed(xxhash.xxh64_intdigest(b" ".join(words[i:i + SHINGLE_WORDS]), _SEED))
+            for i in starts}
 
 
 def line_id(words: list[bytes]) -> int:
@@ -140,12 +142,15 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
             sets, owner = shingle_sets([lines[i][3] for i in new], hashes, shared.value)
             bounds = np.searchsorted(owner, np.arange(len(new) + 1)).tolist()
             signed = sets.view(np.int64)
+            # A bit is set if an odd number of shingles falls on it.
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (sets & np.uint64(63)),
+                                             bounds[:-1]).view(np.int64).tolist()
             for k, i in enumerate(new):
                 size = bounds[k + 1] - bounds[k]
                 first = size - int(np.ceil(similarity * size - 1e-9)) + 1
-                found[i] = size, signed[bounds[k]:bounds[k] + first].tolist()
+                found[i] = size, parity[k], signed[bounds[k]:bounds[k] + first].tolist()
         for i, (doc_id, number, identity, _) in enumerate(lines):
-            yield doc_id, number, identity, *found.get(i, (None, None))
+            yield doc_id, number, identity, *found.get(i, (None, None, None))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hashes, seen, held, words_held = _WordHashes(), set(), [], 0
@@ -167,16 +172,18 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
         lambda batches: record_batches(read(batches), _LINE_SCHEMA),
-        "doc_id bigint, line int, line_id bigint, size int, prefix array<bigint>")
+        "doc_id bigint, line int, line_id bigint, size int, parity bigint, "
+        "prefix array<bigint>")
 
 
 def candidate_pairs(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray, places: np.ndarray,
-                    similarity: float) -> tuple[np.ndarray, np.ndarray]:
+                    parity: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different lines with an equal key that sizes and places allow.
 
     Rows must be grouped by key with sizes ascending inside a key.  After a
     shared shingle at places ``p`` and ``q``, the overlap is at most one more
-    than the shorter remainder.
+    than the shorter remainder.  Sets differ in at least as many shingles as
+    their parity bits do.
     """
     left, right = [], []
     rows, step = np.arange(len(ids)), 0
@@ -188,8 +195,10 @@ def candidate_pairs(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray, places
                     & (sizes[rows] >= similarity * sizes[other] - 1e-9)]
         other = rows + step
         most = 1 + np.minimum(sizes[rows] - places[rows], sizes[other] - places[other]) - 1
-        fits = (ids[rows] != ids[other]) & (
-            most >= least_overlap(sizes[rows], sizes[other], similarity))
+        least = least_overlap(sizes[rows], sizes[other], similarity)
+        fits = (ids[rows] != ids[other]) & (most >= least) & (
+            np.bitwise_count(parity[rows] ^ parity[other])
+            <= sizes[rows] + sizes[other] - 2 * least)
         left.append(ids[rows[fits]])
         right.append(ids[other[fits]])
     none = np.array([], dtype=np.int64)
@@ -201,14 +210,14 @@ def candidate_pairs(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray, places
 def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs ``a, b`` of line ids that may be similar."""
     keyed = (lines.filter("prefix IS NOT NULL")
-             .select("line_id", "size", F.posexplode("prefix").alias("place", "key"))
+             .select("line_id", "size", "parity", F.posexplode("prefix").alias("place", "key"))
              .repartition("key").sortWithinPartitions("key", "size", "line_id"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             rows = np.stack([batch.column(n).to_numpy() for n in ("key", "line_id", "size",
-                                                                  "place")])
+                                                                  "place", "parity")])
             rows = rows if held is None else np.concatenate([held, rows], axis=1)
             last = np.searchsorted(rows[0], rows[0, -1])  # the last key may go on
             held = rows[:, last:]
@@ -218,9 +227,10 @@ def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
             yield pairs(held)
 
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
-        keys, ids, sizes, places = rows
+        keys, ids, sizes, places, parity = rows
         once = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
-        a, b = candidate_pairs(ids[once], keys[once], sizes[once], places[once], similarity)
+        a, b = candidate_pairs(ids[once], keys[once], sizes[once], places[once],
+                               parity[once].view(np.uint64), similarity)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return keyed.mapInArrow(join, "a bigint, b bigint").distinct()
@@ -239,7 +249,7 @@ def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     for row in parts:
         bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1).tobytes())
-    schema = pa.schema([("line_id", pa.int64()), ("shingles", pa.list_(pa.string()))])
+    schema = pa.schema([("line_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         wanted, seen = shared.value, set()
@@ -252,11 +262,11 @@ def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
                         if len(seen) >= _KEPT_LINES:
                             seen.clear()
                         seen.add(identity)
-                        yield identity, shingles(words)
+                        yield identity, list(shingles(words))
 
     found = docs.select(F.col("text").cast("binary")).mapInArrow(
         lambda batches: record_batches(find(batches), schema),
-        "line_id bigint, shingles array<string>")
+        "line_id bigint, shingles array<bigint>")
     return found.join(ids, "line_id").dropDuplicates(["line_id"])
 
 
