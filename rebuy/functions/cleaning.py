@@ -18,13 +18,10 @@ PRICE_SENTINEL = "#VALUE!"
 DEVICE_CODES = {"Web": 0, "Mobile": 1}
 DELIVERY_CODES = {"Normal Delivery": 0, "one-day deliver": 1}
 
-# Validation checks of a landed line, in the order they are applied.
-REJECTION_REASONS = ["bad_datetime", "bad_amount", "bad_price", "bad_quantity", "no_customer"]
-
-_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_TIME_RE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-# Digit strings longer than this do not fit a bigint.
-_MAX_DIGITS = 18
+# \z is the end of the text; $ would also match before a final line break.
+_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_TIME_RE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_DIGITS_RE = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,8 +50,12 @@ def digits_text(c: Column | str) -> Column:
 
 
 def is_whole_number_text(c: Column | str) -> Column:
-    """True when the text is only digits once thousands separators are removed."""
-    return digits_text(c).rlike(f"^[0-9]{{1,{_MAX_DIGITS}}}$")
+    """True when the text is only digits once thousands separators are removed.
+
+    Leading zeros do not count; a number beyond the bigint range is not taken.
+    """
+    digits = digits_text(c)
+    return digits.rlike(_DIGITS_RE) & digits.try_cast("bigint").isNotNull()
 
 
 def rejection_reason(instant: Column | str,

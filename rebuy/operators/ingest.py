@@ -84,7 +84,7 @@ def clean_columns(validated: DataFrame, extra: tuple = ()) -> DataFrame:
         code_of("delivery_type", DELIVERY_CODES).alias("delivery_type"),
         F.col("customer_login_type"),
         F.col("state"),
-        F.col("transaction_result").cast("int").alias("transaction_result"),
+        F.col("transaction_result").try_cast("int").alias("transaction_result"),
         F.col("_amount").alias("amount_us"),
         repair_unit_price("individual_price_us", "_amount", "quantity").alias("individual_price_us"),
         F.col("quantity"),

@@ -97,48 +97,31 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int =
     return spark.createDataFrame(rows, "column_name string, distinct_estimate double")
 
 
-# Columns with at most this many distinct values use Spark's exact
-# ``percentile`` (its buffer holds one entry per distinct value); larger ones
-# use the distributed selection of ``exact_quantiles``.
-PERCENTILE_MAX_DISTINCT = 1_000_000
-
-
 def numeric_summary(df: DataFrame, columns: list[str], ts_columns: list[str] = ()) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
     Timestamp columns are summarised in seconds since 1970-01-01, without a
-    standard deviation.  A first pass estimates distinct counts; columns
-    with a bounded number of distinct values get their exact quartiles from
-    ``percentile`` in the moments pass, the others from ``exact_quantiles``.
+    standard deviation.  Quartiles are exact and found without sorting a column
+    in one task.  ``df`` is read several times, so pass a written table.
     """
     from rebuy.operators.quantiles import exact_quantiles
 
     names = list(columns) + list(ts_columns)
     exprs = {c: (epoch_micros(c) / F.lit(1_000_000.0)) if c in ts_columns else F.col(c).cast("double")
              for c in names}
-    distinct = df.agg(*[F.approx_count_distinct(exprs[c]).alias(c) for c in names]).collect()[0]
-    small = [c for c in names if (distinct[c] or 0) <= PERCENTILE_MAX_DISTINCT]
-    big = [c for c in names if c not in small]
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     moments = []
     for c in names:
         v = exprs[c]
         std = F.lit(None).cast("double") if c in ts_columns else F.stddev_samp(v)
-        q = F.percentile(v, probs) if c in small else F.lit(None).cast("array<double>")
         moments.append(F.struct(F.count(v).alias("count"), F.avg(v).alias("mean"), std.alias("std"),
-                                F.min(v).alias("min"), F.max(v).alias("max"), q.alias("q")).alias(c))
+                                F.min(v).alias("min"), F.max(v).alias("max")).alias(c))
     parts = ", ".join(f"'{n}', `{n}`" for n in names)
     long = df.agg(*moments).select(F.expr(f"stack({len(names)}, {parts}) as (column_name, s)"))
-    if big:
-        quarts = exact_quantiles(df, {c: exprs[c] for c in big}, [0.25, 0.5, 0.75])
-        long = long.join(quarts, "column_name", "left")
-        q1, q2, q3 = [F.coalesce(F.col("s.q")[i], F.col(f"q_{i}")) for i in range(3)]
-    else:
-        q1, q2, q3 = [F.col("s.q")[i] for i in range(3)]
-    return long.select(
+    return long.join(exact_quantiles(df, exprs, [0.25, 0.5, 0.75]), "column_name", "left").select(
         "column_name", F.col("s.count").cast("bigint").alias("count"), F.col("s.mean").alias("mean"),
         F.when(F.col("s.count") >= 2, F.col("s.std")).alias("std"), F.col("s.min").alias("min"),
-        q1.alias("q1"), q2.alias("median"), q3.alias("q3"), F.col("s.max").alias("max"))
+        F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"),
+        F.col("s.max").alias("max"))
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -235,35 +218,15 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return current_versions(raw)
 
 
-def month_start(ts: str | Column) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(c), "month")
-
-
 def first_distinct_lines(raw: DataFrame, n: int,
                          order: tuple[str, ...] = ("ingested_at", "source_file", "line_number"),
                          line_key: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
     """The ``n`` distinct landed lines first in ``order``, with ``position`` 1..n.
 
-    Each map task keeps a running top-``n`` of distinct lines over its Arrow
-    batches (copies of a line collapse there), so at most ``n`` rows per
-    task reach the single final task, however many copies a line has.
+    The first ``n`` distinct keys are found from the key columns alone; their
+    whole rows are then fetched by a join, once each.
     """
-    schema = raw.schema
-    cols = list(raw.columns)
-
-    def top_distinct(batches):
-        import pandas as pd
-        best = None
-        for pdf in batches:
-            pdf = pdf.drop_duplicates(subset=list(line_key))
-            best = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = (best.drop_duplicates(subset=list(line_key))
-                    .sort_values(list(order), kind="stable").head(n))
-        if best is not None:
-            yield best[cols]
-
-    local = raw.mapInPandas(top_distinct, schema)
-    w = Window.orderBy(*order)
-    ranked = local.dropDuplicates(list(line_key)).withColumn("position", F.row_number().over(w))
-    return ranked.filter(F.col("position") <= n).select(F.col("position").cast("int"), *cols)
+    first = raw.select(*order).distinct().orderBy(*order).limit(n).withColumn(
+        "position", F.row_number().over(Window.orderBy(*order)))
+    rows = raw.join(F.broadcast(first), list(order)).dropDuplicates(list(line_key))
+    return rows.select(F.col("position").cast("int"), *raw.columns)

@@ -69,7 +69,7 @@ def gate_status(report: DataFrame, dataset_col: str = "dataset") -> DataFrame:
 def assert_gates_pass(report: DataFrame, dataset_col: str = "dataset") -> None:
     """Raise ``QualityGateError`` listing the failed checks, if any."""
     failed = (report.filter(F.col("violations") > 0)
-              .orderBy(dataset_col, "check", "column_name").limit(50).collect())
+              .orderBy(dataset_col, "check", "column_name").collect())
     if failed:
         detail = ", ".join(f"{r[dataset_col]}/{r['check']}/{r['column_name']}={r['violations']}"
                            for r in failed)

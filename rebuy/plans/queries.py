@@ -252,7 +252,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of numeric columns and the order instant."""
-    return prof.numeric_summary(tables.clean(spark, data_dir), _DESCRIBED, ["datetime"])
+    return prof.numeric_summary(tables.clean(spark, data_dir, written=True), _DESCRIBED, ["datetime"])
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

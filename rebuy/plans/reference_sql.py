@@ -28,10 +28,10 @@ validated AS (
     SELECT *,
         CASE WHEN parsed_at IS NULL THEN 'bad_datetime'
              WHEN amount_us IS NOT NULL
-                  AND NOT regexp_full_match(replace(amount_us, ',', ''), '[0-9]{1,18}') THEN 'bad_amount'
+                  AND NOT (regexp_full_match(replace(amount_us, ',', ''), '[0-9]+') AND try_cast(replace(amount_us, ',', '') AS BIGINT) IS NOT NULL) THEN 'bad_amount'
              WHEN individual_price_us IS NULL
                   OR (individual_price_us <> '#VALUE!'
-                      AND NOT regexp_full_match(replace(individual_price_us, ',', ''), '[0-9]{1,18}'))
+                      AND NOT (regexp_full_match(replace(individual_price_us, ',', ''), '[0-9]+') AND try_cast(replace(individual_price_us, ',', '') AS BIGINT) IS NOT NULL))
                   THEN 'bad_price'
              WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
              WHEN customer_id IS NULL THEN 'no_customer'

@@ -89,3 +89,13 @@ def test_preview_counts_copies_once(spark):
     out = first_distinct_lines(raw, 5).orderBy("position").collect()
     assert [r["position"] for r in out] == [1, 2, 3, 4, 5]
     assert [r["line_number"] for r in out] == [2, 3, 4, 5, 6]
+
+
+def test_preview_keeps_large_ids_next_to_missing_ones(spark):
+    from rebuy.operators.profiling import first_distinct_lines
+    rows = [(9007199254740993, 1, "f", 2), (None, 1, "f", 1), (9007199254740993, 1, "f", 2)]
+    raw = spark.createDataFrame(rows, "customer_id bigint, ingested_at int, source_file string, "
+                                      "line_number int")
+    found = first_distinct_lines(raw, 5)
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert [r["customer_id"] for r in found.orderBy("position").collect()] == [None, 9007199254740993]
