@@ -101,7 +101,7 @@ class PieceCodec:
             del scores[shared + 1:], last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best, chosen = None, ""
-                for start in range(max(0, end - self._longest), end):
+                for start in range(end - 1, max(0, end - self._longest) - 1, -1):
                     piece = word[start:end]
                     known = self._pieces.get(piece)
                     if known is None and end - start > 1:
@@ -110,6 +110,8 @@ class PieceCodec:
                     if (best is None or score > best) and (
                             not self._merges or not start or self._may_follow(last[start], piece)):
                         best, chosen = score, piece
+                        if self._merges:
+                            break  # no other piece may end here
                 scores.append(best)
                 last.append(chosen)
             before, end, path = word, len(word), []
