@@ -111,6 +111,9 @@ def archived_captures(spark: SparkSession, captures: DataFrame, date: str) -> Da
     found = warc.assemble_captures(read).select(
         "record_id", number.cast("bigint").alias("capture_id"), "response.*").drop("record_id")
     ids = warc.assemble_captures(read).select("record_id", number.cast("bigint").alias("original"))
-    return (found.join(ids.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+    # Responses refer to nothing; keys of their own keep them from one task.
+    original = F.coalesce("refers_to", F.concat(F.lit("none "), F.col("capture_id").cast("string")))
+    return (found.withColumn("refers_to", original)
+            .join(ids.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
             .select("capture_id", "payload_bytes", "payload_digest", "record_type",
                     F.col("original").alias("refers_to")))
