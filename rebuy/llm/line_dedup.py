@@ -176,48 +176,62 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
         "prefix array<bigint>")
 
 
-def candidate_pairs(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray, places: np.ndarray,
-                    parity: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different lines with an equal key that sizes and places allow.
-
-    Rows must be grouped by key with sizes ascending inside a key.  After a
-    shared shingle at places ``p`` and ``q``, the overlap is at most one more
-    than the shorter remainder.  Sets differ in at least as many shingles as
-    their parity bits do.
+def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+                       places: np.ndarray, parity: np.ndarray, asked: np.ndarray,
+                       similarity: float, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of an earlier line and a line asked for that sizes and places allow.
+
+    Rows are grouped by shingle, in corpus order inside a group; ``starts`` is
+    where each row's group starts.  Unless ``every`` is set, a line gets only the
+    nearest such line before it in each group, which keeps a group of many near
+    copies as cheap as its rows.
+
+    After a shared shingle at places ``p`` and ``q``, the overlap is at most the
+    shorter remainder.  Sets differ in at least as many shingles as their parity
+    bits do.
     """
-    left, right = [], []
-    rows, step = np.arange(len(ids)), 0
+    none = np.array([], dtype=np.int64)
+    left, right, rows, step = [none], [none], np.flatnonzero(asked), 0
     while rows.size:
         step += 1
-        rows = rows[rows + step < len(ids)]
-        other = rows + step
-        rows = rows[(keys[rows] == keys[other])
-                    & (sizes[rows] >= similarity * sizes[other] - 1e-9)]
-        other = rows + step
-        most = 1 + np.minimum(sizes[rows] - places[rows], sizes[other] - places[other]) - 1
+        rows = rows[rows - step >= starts[rows]]
+        other = rows - step
+        most = np.minimum(sizes[rows] - places[rows], sizes[other] - places[other])
         least = least_overlap(sizes[rows], sizes[other], similarity)
-        fits = (ids[rows] != ids[other]) & (most >= least) & (
-            np.bitwise_count(parity[rows] ^ parity[other])
-            <= sizes[rows] + sizes[other] - 2 * least)
-        left.append(ids[rows[fits]])
-        right.append(ids[other[fits]])
-    none = np.array([], dtype=np.int64)
-    a, b = np.concatenate([none, *left]), np.concatenate([none, *right])
-    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-    return pairs[0], pairs[1]
+        fits = (most >= least) & (np.bitwise_count(parity[rows] ^ parity[other])
+                                  <= sizes[rows] + sizes[other] - 2 * least)
+        left.append(ids[other[fits]])
+        right.append(ids[rows[fits]])
+        rows = rows if every else rows[~fits]
+    return np.concatenate(left), np.concatenate(right)
 
 
-def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a, b`` of line ids that may be similar."""
-    keyed = (lines.filter("prefix IS NOT NULL")
-             .select("line_id", "size", "parity", F.posexplode("prefix").alias("place", "key"))
-             .repartition("key").sortWithinPartitions("key", "size", "line_id"))
+def _candidates(lines: DataFrame, first: DataFrame, similarity: float,
+                asked: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs of line ids: ``a`` comes before ``b`` and may be similar.
+
+    Without ``asked``, every line is a ``b``, with its nearest candidates only;
+    else just the lines of ``asked`` are, with all their candidates.
+    """
+    rows = lines.filter("prefix IS NOT NULL").drop("doc_id", "line").join(first, "line_id")
+    if asked is None:
+        rows = rows.withColumn("asked", F.lit(1).cast("bigint"))
+    else:
+        rows = rows.join(asked.withColumn("asked", F.lit(1).cast("bigint")), "line_id", "left")
+    keyed = rows.select("line_id", "size", "parity", F.coalesce("asked", F.lit(0)).alias("asked"),
+                        "first", F.posexplode("prefix").alias("place", "key"))
+    if asked is not None:
+        keyed = keyed.join(keyed.filter("asked = 1").select("key").distinct(), "key", "left_semi")
+    # Dealt by a hash of the key: Spark would drop a repartition by the join's own
+    # key, and may then read the join's rows in parts that split a key.
+    keyed = (keyed.repartition(F.xxhash64("key")).sortWithinPartitions("key", "first", "line_id")
+             .select("key", "line_id", "size", "place", "parity", "asked"))
+    every = asked is not None
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            rows = np.stack([batch.column(n).to_numpy() for n in ("key", "line_id", "size",
-                                                                  "place", "parity")])
+            rows = np.stack([column.to_numpy() for column in batch.columns])
             rows = rows if held is None else np.concatenate([held, rows], axis=1)
             last = np.searchsorted(rows[0], rows[0, -1])  # the last key may go on
             held = rows[:, last:]
@@ -227,10 +241,14 @@ def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
             yield pairs(held)
 
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
-        keys, ids, sizes, places, parity = rows
+        keys, ids = rows[:2]
         once = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
-        a, b = candidate_pairs(ids[once], keys[once], sizes[once], places[once],
-                               parity[once].view(np.uint64), similarity)
+        keys, ids, sizes, places, parity, wanted = rows[:, once]
+        new_key = np.r_[True, keys[1:] != keys[:-1]]
+        starts = np.flatnonzero(new_key)[np.cumsum(new_key) - 1]
+        a, b = earlier_candidates(ids, starts, sizes, places, parity.view(np.uint64),
+                                  wanted == 1, similarity, every)
+        a, b = np.unique(np.stack([a, b]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return keyed.mapInArrow(join, "a bigint, b bigint").distinct()
@@ -270,15 +288,31 @@ def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.join(ids, "line_id").dropDuplicates(["line_id"])
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of line ids whose Jaccard similarity reaches the threshold."""
-    pairs = materialize(_candidates(lines, similarity), "line-pairs")
+def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``line_id`` of every ``b`` whose Jaccard similarity to its ``a`` is high enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     sets = materialize(_texts(docs, ids), "line-sets")
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return both.filter(F.col("shared") >= similarity * (
-        F.size("set_a") + F.size("set_b") - F.col("shared")) - 1e-9).select("a", "b")
+        F.size("set_a") + F.size("set_b") - F.col("shared")) - 1e-9).select(
+            F.col("b").alias("line_id")).distinct()
+
+
+def later_matches(docs: DataFrame, lines: DataFrame, first: DataFrame,
+                  similarity: float) -> DataFrame:
+    """``line_id`` of every line with a similar line before it.
+
+    One such line is enough, so each line is compared with its nearest candidates
+    first, and only lines that match none of them with all the others.
+    """
+    nearest = materialize(_candidates(lines, first, similarity), "line-pairs")
+    found = materialize(_similar(docs, nearest, similarity), "later-lines")
+    unsure = nearest.select(F.col("b").alias("line_id")).distinct().join(
+        found, "line_id", "left_anti")
+    others = materialize(_candidates(lines, first, similarity, unsure)
+                         .join(nearest, ["a", "b"], "left_anti"), "line-pairs")
+    return found.unionByName(_similar(docs, others, similarity))
 
 
 def kept_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -288,11 +322,9 @@ def kept_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame
     first stays, unless a similar line comes before it.
     """
     lines = materialize(_lines(docs, _word_rarity(docs), similarity), "lines")
-    first = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    pairs = similar_lines(docs, lines, similarity)
-    placed = (pairs.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b"))
-    later = placed.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b"))
-                          .otherwise(F.col("a")).alias("line_id")).distinct()
+    first = materialize(lines.groupBy("line_id").agg(
+        F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
+    later = later_matches(docs, lines, first, similarity)
     return (first.join(later, "line_id", "left_anti").groupBy(F.col("first.doc_id"))
             .agg(F.collect_list("first.line").alias("lines")))
 
