@@ -48,7 +48,13 @@ def month_name(ts: Column | str) -> Column:
 
 def week_start(ts: Column | str) -> Column:
     """The Monday starting the ISO week of the instant, as a date."""
-    return F.to_date(F.date_trunc("week", _col(ts)))
+    return F.trunc(F.to_date(_col(ts)), "week")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The start of the instant's hour; truncation would pass through a time zone."""
+    t, zero = _col(ts), F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), zero, zero)
 
 
 def whole_days(micros: Column) -> Column:

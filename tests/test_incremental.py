@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
+
+from rebuy.functions.calendar import hour_start, week_start
 from rebuy.plans import tables
 from rebuy.plans import queries as Q
 from rebuy.streaming import jobs
 from rebuy.streaming.version_log import committed
 from tests.compare import assert_same
+from tests.fixtures import LANDED_AT, landed_frame, landed_line
 
 
 def _fresh() -> str:
@@ -54,6 +59,48 @@ def test_stream_stop_and_restart(spark, sf0001):
                 keys=["transaction_id"])
 
 
+@pytest.mark.parametrize("stopped", [True, False])
+def test_corrections_reach_old_groups_after_stop_or_replay(spark, monkeypatch, stopped):
+    """A correction that moves or invalidates an order updates its former customer and hour."""
+    first = [landed_line(1, 1, "01/01/2024", "09:00:00", "Hat", "10", "10", 1),
+             landed_line(2, 1, "05/01/2024", "09:00:00", "Hat", "20", "20", 1),
+             landed_line(3, 2, "01/01/2024", "10:30:00", "Hat", "30", "30", 1),
+             landed_line(4, 2, "09/01/2024", "10:30:00", "Hat", "40", "40", 1)]
+    later = {"source_file": "landing/test/b.csv", "ingested_at": LANDED_AT + dt.timedelta(days=1)}
+    second = [landed_line(2, 3, "05/01/2024", "09:00:00", "Hat", "20", "20", 1, **later),
+              landed_line(4, 2, None, "10:30:00", "Hat", "40", "40", 1, **later)]
+    state = _fresh()
+    jobs.apply_batch(spark, landed_frame(spark, first), state, 0, labels=True, hourly=True)
+    corrections = landed_frame(spark, second)
+    if stopped:  # the versions are committed, the tables built on them are not
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, "_update_labels", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                jobs.apply_batch(spark, corrections, state, 1, labels=True, hourly=True)
+    else:
+        jobs.apply_batch(spark, corrections, state, 1, labels=True, hourly=True)
+    jobs.apply_batch(spark, corrections, state, 1, labels=True, hourly=True)
+    labels = {(r["transaction_id"], r["customer_id"], r["target"])
+              for r in jobs.label_table(spark, state).collect()}
+    assert labels == {(1, 1, 0), (2, 3, 0), (3, 2, 0)}
+    hours = {(r["window_start"], r["orders"], r["amount"])
+             for r in jobs.hourly_table(spark, state).collect()}
+    assert hours == {(dt.datetime(2024, 1, 1, 9), 1, 10), (dt.datetime(2024, 1, 5, 9), 1, 20),
+                     (dt.datetime(2024, 1, 1, 10), 1, 30)}
+
+
+def test_hours_and_weeks_ignore_the_session_zone(spark):
+    """02:30 does not exist in New York on the day the clocks change."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2023-03-12 02:30:00' AS t").select(
+            hour_start("t").cast("string"), week_start("t").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2023-03-12 02:00:00", "2023-03-06")
+
+
 def test_upsert_resumes_with_other_batch_boundaries(spark, sf0001):
     raw = tables.landed(spark, sf0001)
     state = _fresh()
