@@ -177,8 +177,8 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
 
 
 def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
-                       places: np.ndarray, parity: np.ndarray, asked: np.ndarray,
-                       similarity: float, every: bool) -> tuple[np.ndarray, np.ndarray]:
+                       places: np.ndarray, parity: np.ndarray, before: np.ndarray,
+                       asked: np.ndarray, similarity: float, every: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of an earlier line and a line asked for that sizes and places allow.
 
     Rows are grouped by shingle, in corpus order inside a group; ``starts`` is
@@ -188,7 +188,8 @@ def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 
     After a shared shingle at places ``p`` and ``q``, the overlap is at most the
     shorter remainder.  Sets differ in at least as many shingles as their parity
-    bits do.
+    bits do.  Lines that also share the shingle ``before`` this one meet in that
+    one's group as well, so the pair is left to it.
     """
     none = np.array([], dtype=np.int64)
     left, right, rows, step = [none], [none], np.flatnonzero(asked), 0
@@ -200,8 +201,9 @@ def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
         least = least_overlap(sizes[rows], sizes[other], similarity)
         fits = (most >= least) & (np.bitwise_count(parity[rows] ^ parity[other])
                                   <= sizes[rows] + sizes[other] - 2 * least)
-        left.append(ids[other[fits]])
-        right.append(ids[rows[fits]])
+        new = fits & ((before[rows] != before[other]) | (places[rows] == 0) | (places[other] == 0))
+        left.append(ids[other[new]])
+        right.append(ids[rows[new]])
         rows = rows if every else rows[~fits]
     return np.concatenate(left), np.concatenate(right)
 
@@ -218,14 +220,17 @@ def _candidates(lines: DataFrame, first: DataFrame, similarity: float,
         rows = rows.withColumn("asked", F.lit(1).cast("bigint"))
     else:
         rows = rows.join(asked.withColumn("asked", F.lit(1).cast("bigint")), "line_id", "left")
-    keyed = rows.select("line_id", "size", "parity", F.coalesce("asked", F.lit(0)).alias("asked"),
-                        "first", F.posexplode("prefix").alias("place", "key"))
+    before = F.slice(F.concat(F.array(F.lit(0).cast("bigint")), "prefix"), 1, F.size("prefix"))
+    keyed = (rows.withColumn("before", before)
+             .select("line_id", "size", "parity", F.coalesce("asked", F.lit(0)).alias("asked"),
+                     "first", F.posexplode(F.arrays_zip("prefix", "before")).alias("place", "at"))
+             .withColumn("key", F.col("at.prefix")).withColumn("before", F.col("at.before")))
     if asked is not None:
         keyed = keyed.join(keyed.filter("asked = 1").select("key").distinct(), "key", "left_semi")
     # Dealt by a hash of the key: Spark would drop a repartition by the join's own
     # key, and may then read the join's rows in parts that split a key.
     keyed = (keyed.repartition(F.xxhash64("key")).sortWithinPartitions("key", "first", "line_id")
-             .select("key", "line_id", "size", "place", "parity", "asked"))
+             .select("key", "line_id", "size", "place", "parity", "before", "asked"))
     every = asked is not None
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,11 +248,11 @@ def _candidates(lines: DataFrame, first: DataFrame, similarity: float,
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
         keys, ids = rows[:2]
         once = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
-        keys, ids, sizes, places, parity, wanted = rows[:, once]
+        keys, ids, sizes, places, parity, before, wanted = rows[:, once]
         new_key = np.r_[True, keys[1:] != keys[:-1]]
         starts = np.flatnonzero(new_key)[np.cumsum(new_key) - 1]
         a, b = earlier_candidates(ids, starts, sizes, places, parity.view(np.uint64),
-                                  wanted == 1, similarity, every)
+                                  before, wanted == 1, similarity, every)
         a, b = np.unique(np.stack([a, b]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
