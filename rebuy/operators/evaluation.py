@@ -138,10 +138,14 @@ def error_comparison(side_by_side: DataFrame, threshold: float = 0.5) -> DataFra
                 F.avg("y_pred_xgb").alias("avg_bt")))
 
 
+def probability_bin(n_bins: int) -> Column:
+    """Number of the bin, of ``n_bins`` equal ones, that holds the probability."""
+    return F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)).cast("int")
+
+
 def score_calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     """Mean predicted probability and observed rate in ``n_bins`` bins per model."""
-    b = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)).cast("int")
-    return scored.groupBy("model", b.alias("bin")).agg(
+    return scored.groupBy("model", probability_bin(n_bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
         F.avg("target").alias("observed_rate"))
 
@@ -153,3 +157,33 @@ def weekly_monitor(scored: DataFrame) -> DataFrame:
     ll = log_loss(rows, ["model", "week_start"]).drop("n")
     return auc.join(ll, ["model", "week_start"]).select(
         "model", "week_start", "n", "positives", "roc_auc", "log_loss")
+
+
+def score_drift(scored: DataFrame, n_bins: int = 10, least_share: float = 0.0001) -> DataFrame:
+    """Population stability index of each model's later weeks against its training scores.
+
+    Shares of the bins below ``least_share`` count as ``least_share``.  The index is
+    null for a model without training scores; probabilities outside [0, 1] and null
+    ones are left out.
+    """
+    training = F.col("split").eqNullSafe("train")
+    in_bins = F.array(*[F.count_if(F.col("bin") == i) for i in range(n_bins)])
+    # One row per model and week; the training scores are the row without a week.
+    periods = (scored.filter(F.col("probability").between(0, 1))
+               .select("model", F.when(~training, week_start("datetime")).alias("week_start"),
+                       probability_bin(n_bins).alias("bin"))
+               .groupBy("model", "week_start")
+               .agg(F.count(F.lit(1)).alias("n"), in_bins.alias("bins")))
+    expected = F.max(F.when(F.col("week_start").isNull(), F.struct("n", "bins"))).over(
+        Window.partitionBy("model"))
+
+    def term(now: Column, before: Column) -> Column:
+        a = F.greatest(now / F.col("n"), F.lit(least_share))
+        e = F.greatest(before / F.col("expected.n"), F.lit(least_share))
+        return (a - e) * F.log(a / e)
+
+    psi = F.aggregate(F.zip_with("bins", "expected.bins", term), F.lit(0.0), lambda x, y: x + y)
+    return (periods.withColumn("expected", expected).filter(F.col("week_start").isNotNull())
+            .select("model", "week_start", "n",
+                    F.coalesce("expected.n", F.lit(0)).cast("bigint").alias("train_n"),
+                    psi.alias("psi")))

@@ -24,6 +24,9 @@ from rebuy.session import materialize, path_join
 
 log = logging.getLogger(__name__)
 
+# Days after an order in which a repeat counts for the monitored labels.
+HORIZON_DAYS = 60
+
 
 def ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ``clean_transactions`` and ``quarantine`` from the landed lines."""
@@ -99,10 +102,14 @@ def score_job(spark: SparkSession, data_dir: str, scores_path: str, version: str
 
 
 def monitor_job(spark: SparkSession, data_dir: str, monitor_path: str) -> None:
-    """Append the weekly ROC-AUC and log-loss of each model to the monitoring
-    table; weeks already in the table are not appended again."""
+    """Append the weekly ROC-AUC and log-loss of each model to the monitoring table.
+
+    A week is appended once, when the labels of all its orders are complete.
+    """
     from rebuy.plans.queries import monitor_model_scores
-    weekly = monitor_model_scores(spark, data_dir)
+    latest = tables.labelled(spark, data_dir, written=True).agg(F.max("datetime")).collect()[0][0]
+    weekly = monitor_model_scores(spark, data_dir).filter(
+        F.date_add("week_start", 7 + HORIZON_DAYS) <= F.lit(latest).cast("date"))
     try:
         seen = spark.read.parquet(monitor_path).select("model", "week_start")
         weekly = weekly.join(seen, ["model", "week_start"], "left_anti")

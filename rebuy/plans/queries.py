@@ -406,6 +406,12 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_calibration(_scored(spark, data_dir))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's scores have moved from those of its training period, by week."""
+    lab = tables.labelled(spark, data_dir, written=True)
+    return ev.score_drift(ev.scored_rows(tables.scores(spark, data_dir), lab))
+
+
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile of the order data as one long table.
 

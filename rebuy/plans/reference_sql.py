@@ -685,6 +685,31 @@ SELECT model, CAST(split AS DATE) AS week_start, n, positives, roc_auc,
         FROM scored s WHERE s.model = auc.model AND s.split = auc.split) AS log_loss
 FROM auc"""
 
+SCORE_DRIFT_SQL = _SCORED + """,
+binned AS (
+    SELECT model, CASE WHEN split <> 'train' THEN CAST(date_trunc('week', datetime) AS DATE) END
+           AS week_start, least(floor(probability * 10), 9) AS bin, count(*) AS c
+    FROM scored WHERE probability BETWEEN 0 AND 1 GROUP BY ALL
+),
+weeks AS (
+    SELECT model, week_start, sum(c) AS n FROM binned WHERE week_start IS NOT NULL GROUP BY ALL
+),
+training AS (
+    SELECT model, sum(c) AS train_n FROM binned WHERE week_start IS NULL GROUP BY ALL
+),
+shares AS (
+    SELECT w.model, w.week_start, w.n, coalesce(t.train_n, 0) AS train_n,
+           greatest(coalesce(a.c, 0) / w.n, 0.0001) AS a,
+           greatest(coalesce(e.c, 0) / t.train_n, 0.0001) AS e
+    FROM weeks w CROSS JOIN range(10) b(bin)
+    LEFT JOIN training t ON t.model = w.model
+    LEFT JOIN binned a ON a.model = w.model AND a.week_start = w.week_start AND a.bin = b.bin
+    LEFT JOIN binned e ON e.model = w.model AND e.week_start IS NULL AND e.bin = b.bin
+)
+SELECT model, week_start, CAST(n AS BIGINT) AS n, CAST(train_n AS BIGINT) AS train_n,
+       CASE WHEN train_n > 0 THEN sum((a - e) * ln(a / e)) END AS psi
+FROM shares GROUP BY model, week_start, shares.n, shares.train_n"""
+
 STREAM_REPEAT_LABELS_SQL = LABELLED_CTE + """
 SELECT transaction_id, customer_id, datetime, target FROM labelled WHERE complete"""
 

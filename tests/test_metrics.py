@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rebuy.operators.evaluation import approx_roc_auc, log_loss, roc_auc
+from rebuy.operators.evaluation import approx_roc_auc, log_loss, roc_auc, score_drift
 
 LABELS = [1, 1, 0, 1, 0, 0]
 SCORES = [0.9, 0.5, 0.5, 0.4, 0.3, 0.2]
@@ -71,3 +72,21 @@ def test_invariant_under_increasing_transform(spark):
     a = roc_auc(df, ["model"]).collect()[0]["roc_auc"]
     b = roc_auc(squashed, ["model"]).collect()[0]["roc_auc"]
     assert a == pytest.approx(b)
+
+
+def test_drift_of_weeks_from_training_scores(spark):
+    """Worked by hand: shares 0.5 and 0.5 in training, then 0.75 and 0.25."""
+    early, late, next_week = (dt.datetime(2024, 1, 3), dt.datetime(2024, 3, 5, 8),
+                              dt.datetime(2024, 3, 11))
+    rows = [("a", "train", early, 0.15), ("a", "train", early, 0.95),
+            ("a", "val", late, 0.1), ("a", "val", late, 0.11), ("a", "test", late, 0.19),
+            ("a", "val", late, 1.0), ("a", "val", late, None), ("a", "val", late, 1.5),
+            ("a", "test", next_week, 0.12), ("a", "test", next_week, 0.99),
+            ("b", "val", late, 0.5)]
+    out = score_drift(spark.createDataFrame(
+        rows, "model string, split string, datetime timestamp_ntz, probability double"))
+    found = {(r["model"], r["week_start"]): (r["n"], r["train_n"], r["psi"]) for r in out.collect()}
+    assert found == {
+        ("a", dt.date(2024, 3, 4)): (4, 2, pytest.approx(0.274653, abs=1e-6)),
+        ("a", dt.date(2024, 3, 11)): (2, 2, pytest.approx(0.0)),
+        ("b", dt.date(2024, 3, 4)): (1, 0, None)}
