@@ -248,6 +248,30 @@ def test_page_text(spark):
                      4: "First story", 5: "Second story", 6: "Home Other host Made by us", 7: ""}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<p class="promo">Ad<p>Two</p><p>Three</p>', "Two Three"),
+    ('<p class="promo">Ad <b>x</b> y<div>Two</div>', "Two"),
+    ('<div><p class="promo">Ad</div>Two', "Two"),
+    ('<ul><li>One<li class="ad">Ad<ul><li>x<li>y</ul>z<li>Two</ul>Three', "One Two Three"),
+    ('<ul><li>One<li class="ad">Ad</ul>Two', "One Two"),
+    ('<table><tr><td class="ad">Ad<table><tr><td>x</table></div>y<td>Two<tr class="ad"><td>Ad<td>y'
+     '<tr><td>Three</table>', "Two Three"),
+    ('<dl><dt class="ad">Ad<dd>One<dd hidden>No<dt>Two</dl>', "One Two"),
+    ('<datalist><option hidden>No<option>One</datalist>', "One")])
+def test_skipped_parts_end_without_an_end_tag(html, text):
+    blocks, settled = page_text.page_blocks(f"<article>{html}</article><p>Outside")
+    assert (" ".join(blocks), settled) == (text, True)
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<div class="page has-sidebar"><h1>One</h1><nav>Menu</nav><p>Two</div>', "One Two"),
+    ('<head><meta name="a"><title>T</title><body class="x"><p>One', "One"),
+    ('<head><title>T</title><noscript>No</noscript>\nOne <b>two</b>', "One two"),
+    ('<table><tr><td class="page has-sidebar"><article>One</article></table>', "One")])
+def test_wrappers_and_open_heads_keep_their_text(html, text):
+    assert " ".join(page_text.page_blocks(html)[0]) == text
+
+
 def test_piece_ids_match_the_library(spark):
     import sentencepiece
     model = vocabulary("piece_bpe_32k.model")
