@@ -2,7 +2,7 @@
 
 Vectors get one more coordinate that gives all of them the same length; then
 the largest inner product is the smallest distance, and the triangle
-inequality holds.  The tree's upper level is a fixed number of routing vectors
+inequality holds.  The tree's upper level is at most ``NODES`` routing vectors
 with covering radii; below each lie pages of bounded size that store every
 vector's distance to its routing vector (the parent distance).
 
@@ -68,6 +68,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     longest, width = vectors.agg(F.max(squares), F.max(F.size("vector"))).first()
     longest, width = float(longest or 0), width or 0
     sample = (vectors.orderBy(F.xxhash64("id"), "id").limit(NODES).toPandas())
+    if sample.empty:
+        return vectors.sparkSession.createDataFrame(
+            [], "query_id bigint, rank int, id bigint, score bigint")
     routes = _matrix(sample["vector"], width)
     lift = np.sqrt(np.maximum(longest - (routes ** 2).sum(axis=1), 0))
 
@@ -84,7 +87,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     placed = materialize(vectors.mapInArrow(
         assign, "id bigint, vector array<int>, node int, parent double"), "nodes")
     nodes = placed.groupBy("node").agg(F.count(F.lit(1)), F.max("parent")).toPandas()
-    pages, radius = np.zeros(NODES, int), np.full(NODES, -np.inf)
+    pages, radius = np.zeros(len(routes), int), np.full(len(routes), -np.inf)
     for node, rows, reach in nodes.itertuples(index=False):
         pages[node], radius[node] = -(-rows // PAGE_ROWS), reach
 

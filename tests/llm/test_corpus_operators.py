@@ -201,6 +201,18 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 5])
+def test_top_products_of_few_vectors(spark, count):
+    vectors = [[i, 3 - i] for i in range(count)]
+    data = spark.createDataFrame(list(enumerate(vectors)), "id bigint, vector array<int>")
+    asked = spark.createDataFrame([(0, [0, 3]), (9, [1, 1])], "id bigint, vector array<int>")
+    expected = set()
+    for q, (x, y) in ((0, (0, 3)), (9, (1, 1))):
+        best = sorted((-x * a - y * b, i) for i, (a, b) in enumerate(vectors) if i != q)[:5]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, start=1)}
+    assert {tuple(r) for r in metric_search.top_products(data, asked).collect()} == expected
+
+
 def test_unusable_vectors_are_left_out(spark):
     data = spark.createDataFrame([(1, [0.5, -0.001]), (2, [float("nan"), 0.0]), (3, None),
                                   (4, [None, 1.0]), (5, [float("inf"), 1.0]), (6, [3e38, 0.0])],
