@@ -179,7 +179,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Documents without near duplicates: the smallest ``doc_id`` of each group stays."""
-    kept = (near_duplicate_groups(docs, shingle_words, max_distance)
-            .filter("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents without near duplicates: one row of each group stays.
+
+    It is one with the smallest ``doc_id``; a row without ``doc_id`` stays only if
+    its whole group has none.  Rows are told apart even where their ids repeat.
+    """
+    # Written, so that a repeated task cannot number the rows anew.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                   shingle_words, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

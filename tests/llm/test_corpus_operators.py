@@ -117,6 +117,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(group.values())) < len(texts) - 5
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(11)
+    one, two, three, four = (random_text(rng, 80) for _ in range(4))
+    rows = [(None, one), (None, two), (7, two), (5, two), (5, two), (5, three), (None, four),
+            (None, four)]
+    found = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOC).repartition(3)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, one), (5, two), (5, three), (None, four)], key=str)
+
+
 def test_close_fingerprints_are_never_missed():
     rng = np.random.default_rng(1)
     for _ in range(300):
