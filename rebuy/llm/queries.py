@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import (chat_format, line_dedup, metric_search, packing, page_text, quality,
-                       sentencepiece_codec, simhash, token_files, warc)
+from rebuy.llm import (chat_format, collocations, line_dedup, metric_search, packing, page_text,
+                       quality, sentencepiece_codec, simhash, token_files, warc, window_packing)
 from rebuy.session import materialize, path_join, work_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +41,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def window_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of each document lies in windows with hardly any padding."""
+    return window_packing.pack_windows(table(spark, data_dir, "documents"),
+                                       vocabulary_path(WORD_VOCABULARY), end_id=2)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files and lists what they hold."""
     folder = work_dir(spark, "token-files")
