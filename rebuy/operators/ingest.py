@@ -133,3 +133,15 @@ def write_ingest(raw: DataFrame, clean_path: str, quarantine_path: str,
          .write.mode(mode).parquet(quarantine_path))
     finally:
         validated.unpersist()
+
+
+def write_export_ingest(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write the clean table and the quarantine of records read from CSV exports.
+
+    Records that cannot be read, or have no transaction id, are quarantined with
+    their ``problem``; the others are validated like landed lines.
+    """
+    write_ingest(records.filter("problem IS NULL").drop("problem"), clean_path, quarantine_path)
+    (records.filter("problem IS NOT NULL")
+     .select("transaction_id", F.col("problem").alias("reason"), "source_file", "line_number")
+     .write.mode("append").parquet(quarantine_path))

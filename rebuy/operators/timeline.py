@@ -45,6 +45,11 @@ def _sum0(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
+def _total(measure: Column) -> Column:
+    """Sum as a double: exact up to 2^53, and no large amount can overflow it."""
+    return F.sum(measure.cast("double"))
+
+
 def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
                       bucket_micros: int = DEFAULT_BUCKET_MICROS,
                       train_flag: Column | None = None,
@@ -90,7 +95,7 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
     row = row.withColumn("_n_before_in", F.count(F.lit(1)).over(w_before))
     row = row.withColumn("_max_before_in", F.max("_u").over(w_before))
     for m, short in MEASURES.items():
-        row = row.withColumn(f"_s_{short}_before_in", F.sum(m).over(w_before))
+        row = row.withColumn(f"_s_{short}_before_in", _total(F.col(m)).over(w_before))
     row = row.withColumn("_next_in", F.min("_u").over(w_after))
 
     # Bucket summary: one row per (customer, bucket), aggregated from the
@@ -105,8 +110,8 @@ def customer_timeline(rows: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
         F.min(F.col("_u") * 2 + (1 - F.col("_train"))).alias("_first_key"),
     ]
     for m, short in MEASURES.items():
-        aggs.append(F.sum(m).alias(f"_s_{short}"))
-        aggs.append(F.sum(F.when(is_train, F.col(m))).alias(f"_s_{short}_tr"))
+        aggs.append(_total(F.col(m)).alias(f"_s_{short}"))
+        aggs.append(_total(F.when(is_train, F.col(m))).alias(f"_s_{short}_tr"))
     summary = base.groupBy(*part).agg(*aggs).withColumn(
         "_first_tr", F.lit(1) - F.pmod(F.col("_first_key"), F.lit(2)))
 

@@ -2,7 +2,7 @@
 
 Commands:
 
-* ``ingest``     -- clean table and quarantine.
+* ``ingest``     -- clean table and quarantine; with ``--csv`` from the shop's CSV exports.
 * ``snapshot``   -- clean table as of a moment (``--as-of``).
 * ``reconcile``  -- landed files against the manifest.
 * ``features``   -- model datasets, gate report, encodings and profiles.
@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["ingest", "snapshot", "reconcile", "features", "train",
                                             "score", "monitor", "query"])
     parser.add_argument("name", nargs="?", help="query name for the query command")
-    parser.add_argument("--data", required=True, help="folder with the landed tables")
+    parser.add_argument("--data", help="folder with the landed tables")
+    parser.add_argument("--csv", help="file or folder of CSV exports to ingest instead of --data")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--master", default=None)
     parser.add_argument("--as-of", default="2024-06-30 23:59:59")
@@ -50,11 +51,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--test-days", type=int, default=7)
     parser.add_argument("--version", default="champion")
     args = parser.parse_args(argv)
+    if not args.data and not (args.csv and args.command == "ingest"):
+        parser.error("--data is required")
     logging.basicConfig(level=logging.INFO)
     spark = build_session("rebuy-" + args.command, master=args.master)
     spans = {"horizon_days": args.horizon_days, "holdout_months": args.holdout_months,
              "val_days": args.val_days, "test_days": args.test_days}
-    if args.command == "ingest":
+    if args.command == "ingest" and args.csv:
+        jobs.ingest_exports_job(spark, args.csv, args.out)
+    elif args.command == "ingest":
         jobs.ingest_job(spark, args.data, args.out)
     elif args.command == "snapshot":
         jobs.snapshot_job(spark, args.data, args.out, args.as_of)

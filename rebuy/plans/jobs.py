@@ -16,11 +16,12 @@ from pyspark.sql.utils import AnalysisException
 
 from rebuy.operators.datasets import DATASET_COLUMNS, feature_datasets, labelled_rows
 from rebuy.operators.encoding import target_encoding_fit
-from rebuy.operators.ingest import as_of, write_ingest
+from rebuy.operators.ingest import as_of, write_export_ingest, write_ingest
 from rebuy.operators.landing_audit import reconcile_landing_files
 from rebuy.operators.quality import gate_status, quality_report
 from rebuy.plans import modeling, tables
 from rebuy.session import materialize, path_join
+from rebuy.sources.csv_exports import read_csv_exports
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,13 @@ def ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                  path_join(out_dir, "quarantine"))
 
 
+def ingest_exports_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Write ``clean_transactions`` and ``quarantine`` from the shop's CSV exports."""
+    clean = path_join(out_dir, "clean_transactions")
+    write_export_ingest(read_csv_exports(spark, csv_path), clean, path_join(out_dir, "quarantine"))
+    return spark.read.parquet(clean)
+
+
 def snapshot_job(spark: SparkSession, data_dir: str, out_dir: str, moment: str) -> str:
     """Write the clean table as it stood at ``moment`` to its own folder."""
     name = "clean_as_of_" + moment.replace(" ", "T").replace(":", "")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rebuy.functions.calendar import epoch_micros, is_weekend, is_working_time, month_name
 from rebuy.operators import datasets as ds_ops
 from rebuy.operators import evaluation as ev
+from rebuy.operators import history
 from rebuy.operators import landing_audit as audit
 from rebuy.operators import profiling as prof
 from rebuy.operators import reports
@@ -27,6 +28,7 @@ from rebuy.operators.splits import label_rate_by_split, split_cutoffs, split_siz
 from rebuy.operators.timeline import (aggregate_exprs, customer_aggregates, customer_timeline,
                                      point_in_time_columns)
 from rebuy.plans import tables
+from rebuy.session import materialize
 from rebuy.sources.landing import BUSINESS_COLUMNS
 
 # Default moment of the reproducible snapshot.
@@ -51,6 +53,11 @@ def as_of_clean_snapshot(spark: SparkSession, data_dir: str,
     return clean_transactions(as_of(tables.landed(spark, data_dir), moment))
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each clean transaction with the span in which it was current."""
+    return materialize(history.transaction_history(tables.landed(spark, data_dir)), "history")
+
+
 # ---------------------------------------------------------------- labels and splits
 
 def repeat_label(spark: SparkSession, data_dir: str) -> DataFrame:

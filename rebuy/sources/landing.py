@@ -7,7 +7,7 @@ fails the read immediately instead of surfacing later as a null column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,8 @@ REQUIRED_RAW_COLUMNS = [
 ]
 
 # Header names written by the shop's CSV export, mapped to table names.  The
-# export repeats the `State` header; readers that de-duplicate headers call
-# the second one `State.1`.
+# export repeats the `State` header; tools that rename repeated headers call the
+# second one `State.1`.
 CSV_HEADER_NAMES = {
     "Transaction_id": "transaction_id",
     "customer_id": "customer_id",
@@ -69,9 +69,6 @@ CSV_HEADER_NAMES = {
     "Quantity": "quantity",
 }
 
-# Text the export writes for a missing value in numeric columns.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "#N/A"]
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
     T.StructField("landed_at", T.TimestampNTZType(), True),
@@ -125,53 +122,6 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(df, RAW_SCHEMA, REQUIRED_RAW_COLUMNS)
 
 
-def read_landed_csv(spark: SparkSession, path: str,
-                    source_file: str | None = None) -> DataFrame:
-    """Landed order lines from the shop's CSV export.
-
-    Every field is read as text, headers are renamed to table names (the
-    repeated ``State`` header becomes ``state_1``), null tokens become nulls in
-    the numeric columns, and landing metadata is taken from the file: its
-    path, the 1-based line number counting the header as line 1, and the
-    file's modification time as ``ingested_at``.
-    """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE")
-           .csv(path))
-    headers = raw.columns
-    renamed = []
-    seen_state = 0
-    for name in headers:
-        base = name
-        # Spark suffixes repeated headers with their position, e.g. State1/State11.
-        if name.startswith("State") and name not in CSV_HEADER_NAMES:
-            base = "State"
-        if base == "State":
-            seen_state += 1
-            target = "state" if seen_state == 1 else "state_1"
-        else:
-            target = CSV_HEADER_NAMES.get(base, base.lower())
-        renamed.append(target)
-    df = raw.toDF(*renamed)
-    for name in ["transaction_id", "customer_id", "transaction_result", "quantity"]:
-        if name in df.columns:
-            df = df.withColumn(name, F.when(F.trim(F.col(name)).isin(CSV_NULL_TOKENS), None)
-                               .otherwise(F.col(name)).try_cast("bigint"))
-    for name in ["amount_us", "individual_price_us"]:
-        if name in df.columns:
-            df = df.withColumn(name, F.when(F.col(name).isin(CSV_NULL_TOKENS[:-1]), None)
-                               .otherwise(F.col(name)))
-    file_col = F.lit(source_file) if source_file else F.col("_metadata.file_path")
-    df = (df.withColumn("source_file", file_col)
-          .withColumn("ingested_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
-    # Line numbers within each file: the header is line 1.  The CSV reader
-    # splits a file into ranges, so lines are numbered by byte position.
-    df = df.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    df = df.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint")).drop("_pos")
-    return bind_by_name(df, RAW_SCHEMA, REQUIRED_RAW_COLUMNS)
-
-
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The sender's file manifest."""
     return bind_by_name(spark.read.parquet(path), MANIFEST_SCHEMA,
