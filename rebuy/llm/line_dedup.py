@@ -27,8 +27,11 @@ MIN_SIMILARITY = 0.8
 # Hashed word counts that order the shingles: a shingle is as frequent as its
 # rarest word at most.
 COUNT_BUCKETS = 1 << 16
-# Bits of the filter that finds the texts of candidate lines again.
-FILTER_BITS = 1 << 23
+# Bits of the filters that let shared shingles and the texts of candidate lines
+# through: 8 MB at any input size.
+FILTER_BITS = 1 << 26
+# A line's shingles set its parity bits, which are kept as 64-bit words.
+PARITY_WORDS = 4
 
 _SEED = 42
 _KEPT_WORDS = 400_000
@@ -40,8 +43,10 @@ _LINE_BITS, _CLASS_BITS = 16, 5
 _HASH_BITS = 64 - _LINE_BITS - _CLASS_BITS
 _GROUP_LINES, _GROUP_WORDS = 1 << _LINE_BITS, 1 << 19
 
+_PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 _LINE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()),
-                          ("size", pa.int32()), ("parity", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+                          ("size", pa.int32()), *((p, pa.int64()) for p in _PARITY),
+                          ("prefix", pa.list_(pa.int64()))])
 
 
 def _signed(value: int) -> int:
@@ -143,14 +148,17 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
             bounds = np.searchsorted(owner, np.arange(len(new) + 1)).tolist()
             signed = sets.view(np.int64)
             # A bit is set if an odd number of shingles falls on it.
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (sets & np.uint64(63)),
-                                             bounds[:-1]).view(np.int64).tolist()
+            bit, word = np.uint64(1) << (sets & np.uint64(63)), sets >> np.uint64(6)
+            parity = [np.bitwise_xor.reduceat(
+                np.where(word % np.uint64(PARITY_WORDS) == k, bit, np.uint64(0)), bounds[:-1]
+            ).view(np.int64).tolist() for k in range(PARITY_WORDS)]
             for k, i in enumerate(new):
                 size = bounds[k + 1] - bounds[k]
                 first = size - int(np.ceil(similarity * size - 1e-9)) + 1
-                found[i] = size, parity[k], signed[bounds[k]:bounds[k] + first].tolist()
+                found[i] = (size, *(p[k] for p in parity),
+                            signed[bounds[k]:bounds[k] + first].tolist())
         for i, (doc_id, number, identity, _) in enumerate(lines):
-            yield doc_id, number, identity, *found.get(i, (None, None, None))
+            yield doc_id, number, identity, *found.get(i, (None,) * (PARITY_WORDS + 2))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hashes, seen, held, words_held = _WordHashes(), set(), [], 0
@@ -172,8 +180,51 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
         lambda batches: record_batches(read(batches), _LINE_SCHEMA),
-        "doc_id bigint, line int, line_id bigint, size int, parity bigint, "
-        "prefix array<bigint>")
+        "doc_id bigint, line int, line_id bigint, size int, "
+        + "".join(f"{p} bigint, " for p in _PARITY) + "prefix array<bigint>")
+
+
+def _bit_filter(numbers: DataFrame) -> bytes:
+    """A bit for every number (modulo ``FILTER_BITS``) in the table's only column."""
+    slot = F.pmod(numbers.columns[0], F.lit(FILTER_BITS)) + 1
+    parts = (numbers.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1).tobytes()
+
+
+def shared_shingles(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """A row for each of a line's first shingles that other lines may have as well.
+
+    Most shingles occur in one line only.  They are found by counting the shingles
+    alone, and a bit filter keeps them out of everything that follows.
+    """
+    described = lines.filter("prefix IS NOT NULL").select("line_id", "size", *_PARITY, "prefix")
+    repeated = (described.select("line_id", F.explode("prefix").alias("key")).groupBy("key")
+                .agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b"))
+    wanted = lines.sparkSession.sparkContext.broadcast(_bit_filter(repeated.select("key")))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted.value, np.uint8)
+        for batch in batches:
+            prefixes = batch.column(batch.num_columns - 1)
+            keys = prefixes.flatten().to_numpy()
+            counts = prefixes.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(counts)), counts)
+            places = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+            before = np.where(places > 0, np.roll(keys, 1), 0)
+            at = keys % FILTER_BITS
+            kept = np.flatnonzero(bits[at >> 3] >> (at & 7) & 1)
+            rows = [c.take(pa.array(owner[kept])) for c in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays(
+                [*rows, pa.array(keys[kept]), pa.array(places[kept], pa.int32()), pa.array(before[kept])],
+                names=[*batch.schema.names[:-1], "key", "place", "before"])
+
+    schema = ("line_id bigint, size int, " + "".join(f"{p} bigint, " for p in _PARITY)
+              + "key bigint, place int, before bigint")
+    return described.mapInArrow(pick, schema).join(first, "line_id")
 
 
 def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
@@ -199,7 +250,7 @@ def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
         other = rows - step
         most = np.minimum(sizes[rows] - places[rows], sizes[other] - places[other])
         least = least_overlap(sizes[rows], sizes[other], similarity)
-        fits = (most >= least) & (np.bitwise_count(parity[rows] ^ parity[other])
+        fits = (most >= least) & (np.bitwise_count(parity[:, rows] ^ parity[:, other]).sum(axis=0)
                                   <= sizes[rows] + sizes[other] - 2 * least)
         new = fits & ((before[rows] != before[other]) | (places[rows] == 0) | (places[other] == 0))
         left.append(ids[other[new]])
@@ -208,29 +259,24 @@ def earlier_candidates(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return np.concatenate(left), np.concatenate(right)
 
 
-def _candidates(lines: DataFrame, first: DataFrame, similarity: float,
+def _candidates(shared: DataFrame, similarity: float,
                 asked: DataFrame | None = None) -> DataFrame:
     """Distinct pairs of line ids: ``a`` comes before ``b`` and may be similar.
 
-    Without ``asked``, every line is a ``b``, with its nearest candidates only;
-    else just the lines of ``asked`` are, with all their candidates.
+    ``shared`` comes from ``shared_shingles``.  Without ``asked``, every line is a ``b``,
+    with its nearest candidates only; else just the lines of ``asked`` are, with all
+    their candidates.
     """
-    rows = lines.filter("prefix IS NOT NULL").drop("doc_id", "line").join(first, "line_id")
     if asked is None:
-        rows = rows.withColumn("asked", F.lit(1).cast("bigint"))
+        keyed = shared.withColumn("asked", F.lit(1).cast("bigint"))
     else:
-        rows = rows.join(asked.withColumn("asked", F.lit(1).cast("bigint")), "line_id", "left")
-    before = F.slice(F.concat(F.array(F.lit(0).cast("bigint")), "prefix"), 1, F.size("prefix"))
-    keyed = (rows.withColumn("before", before)
-             .select("line_id", "size", "parity", F.coalesce("asked", F.lit(0)).alias("asked"),
-                     "first", F.posexplode(F.arrays_zip("prefix", "before")).alias("place", "at"))
-             .withColumn("key", F.col("at.prefix")).withColumn("before", F.col("at.before")))
-    if asked is not None:
+        keyed = shared.join(asked.withColumn("asked", F.lit(1).cast("bigint")), "line_id", "left"
+                            ).fillna({"asked": 0})
         keyed = keyed.join(keyed.filter("asked = 1").select("key").distinct(), "key", "left_semi")
     # Dealt by a hash of the key: Spark would drop a repartition by the join's own
     # key, and may then read the join's rows in parts that split a key.
     keyed = (keyed.repartition(F.xxhash64("key")).sortWithinPartitions("key", "first", "line_id")
-             .select("key", "line_id", "size", "place", "parity", "before", "asked"))
+             .select("key", "line_id", "size", "place", "before", "asked", *_PARITY))
     every = asked is not None
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,10 +294,10 @@ def _candidates(lines: DataFrame, first: DataFrame, similarity: float,
     def pairs(rows: np.ndarray) -> pa.RecordBatch:
         keys, ids = rows[:2]
         once = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
-        keys, ids, sizes, places, parity, before, wanted = rows[:, once]
+        keys, ids, sizes, places, before, wanted, *parity = rows[:, once]
         new_key = np.r_[True, keys[1:] != keys[:-1]]
         starts = np.flatnonzero(new_key)[np.cumsum(new_key) - 1]
-        a, b = earlier_candidates(ids, starts, sizes, places, parity.view(np.uint64),
+        a, b = earlier_candidates(ids, starts, sizes, places, np.stack(parity).view(np.uint64),
                                   before, wanted == 1, similarity, every)
         a, b = np.unique(np.stack([a, b]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -265,13 +311,7 @@ def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     A bit filter of fixed size goes to every task and lets nearly only wanted
     lines through; the join afterwards is exact.
     """
-    slot = F.pmod("line_id", F.lit(FILTER_BITS)) + 1
-    parts = (ids.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in parts:
-        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1).tobytes())
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(ids))
     schema = pa.schema([("line_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -311,11 +351,12 @@ def later_matches(docs: DataFrame, lines: DataFrame, first: DataFrame,
     One such line is enough, so each line is compared with its nearest candidates
     first, and only lines that match none of them with all the others.
     """
-    nearest = materialize(_candidates(lines, first, similarity), "line-pairs")
+    shared = materialize(shared_shingles(lines, first), "shared-shingles")
+    nearest = materialize(_candidates(shared, similarity), "line-pairs")
     found = materialize(_similar(docs, nearest, similarity), "later-lines")
     unsure = nearest.select(F.col("b").alias("line_id")).distinct().join(
         found, "line_id", "left_anti")
-    others = materialize(_candidates(lines, first, similarity, unsure)
+    others = materialize(_candidates(shared, similarity, unsure)
                          .join(nearest, ["a", "b"], "left_anti"), "line-pairs")
     return found.unionByName(_similar(docs, others, similarity))
 
