@@ -26,10 +26,11 @@ from rebuy.llm.token_ids import pack_ids
 
 MARK = "\u2581"
 BPE_MODEL = 2
-# Marked words kept encoded in a worker, and text encoded at once.
-KEPT_WORDS = 600_000
+# Marked words and pairs of pieces that a worker keeps, and text encoded at once.
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 150_000
 KEPT_WORD_CHARS = 64
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
@@ -61,7 +62,7 @@ class PieceCodec:
             bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" if p.type == _CONTROL
             else " \u2047 ".encode() if p.type == _UNKNOWN
             else p.piece.replace(MARK, " ").encode() for p in model.pieces]
-        self._follows: dict[tuple[str, str], bool] = {}
+        self._follows: dict[str, bool] = {}
         self._words: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -76,10 +77,10 @@ class PieceCodec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _may_follow(self, piece: str, following: str) -> bool:
-        pair = piece, following
+        pair = f"{piece}\0{following}"
         known = self._follows.get(pair)
         if known is None:
-            if len(self._follows) >= KEPT_WORDS:
+            if len(self._follows) >= KEPT_PAIRS:
                 self._follows.clear()
             known = self._follows[pair] = self._merged(piece + following) == [piece, following]
         return known
