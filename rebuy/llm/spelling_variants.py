@@ -37,6 +37,9 @@ DICTIONARY_GRAMS = 50_000
 _START, _END = "\x02\x02", "\x03\x03"
 
 _KEPT_WORDS = 500_000
+# Index rows that are compared at once, and pairs checked letter by letter at once.
+_GROUP_ROWS = 300_000
+_GROUP_PAIRS = 100_000
 # Runs of the letters A to Z and U+00C0 to U+00FF in UTF-8.
 _WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 
@@ -162,13 +165,18 @@ def _close_rows(keys: np.ndarray, lengths: np.ndarray, parity: np.ndarray
 
     Rows are sorted by key and length.
     """
-    rows, step = np.arange(len(keys)), 0
+    rows, step, left, right, size = np.arange(len(keys)), 0, [], [], 0
     while rows.size:
         step += 1
         rows = rows[rows >= step]
         rows = rows[(keys[rows] == keys[rows - step]) & (lengths[rows] - lengths[rows - step] <= 1)]
         close = np.bitwise_count(parity[rows] ^ parity[rows - step]) <= 2
-        yield rows[close] - step, rows[close]
+        right.append(rows[close])
+        left.append(right[-1] - step)
+        size += len(right[-1])
+        if size >= _GROUP_PAIRS or not rows.size:
+            yield np.concatenate(left), np.concatenate(right)
+            left, right, size = [], [], 0
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -198,19 +206,21 @@ def near_words(words: DataFrame) -> DataFrame:
     pair_schema = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held = None
+        held, size = [], 0
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = held.column(0).to_numpy()
-            last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-            if last:
-                yield from found(held.slice(0, last))
-                held = held.slice(last)
-        if held is not None:
-            yield from found(held)
+            held.append(batch)
+            size += len(batch)
+            if size >= _GROUP_ROWS:
+                table = pa.Table.from_batches(held)
+                keys = table.column(0).to_numpy()
+                last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+                yield from found(table.slice(0, last))
+                held, size = table.slice(last).to_batches(), len(table) - last
+        if held:
+            yield from found(pa.Table.from_batches(held))
 
     def found(rows: pa.Table) -> Iterator[tuple]:
+        rows = rows.combine_chunks()
         keys, lengths, parity = (rows.column(i).to_numpy() for i in range(3))
         words, counts = rows.column(3), rows.column(4)
         for left, right in _close_rows(keys, lengths, parity.view(np.uint64)):
