@@ -211,6 +211,22 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("sizes", [(10, 10 ** 7), (10, 10 ** 9), (10 ** 8,), (10, 10 ** 18)])
+def test_top_products_of_large_components_are_exact(spark, sizes):
+    """Scores beyond 64 bits count as the nearest 64-bit number."""
+    draw = random.Random(7)
+    vectors = [[draw.randint(-size, size) for _ in range(3)] for size in draw.choices(sizes, k=80)]
+    data = spark.createDataFrame(list(enumerate(vectors)), "id bigint, vector array<bigint>")
+    expected = set()
+    for q in range(0, 80, 9):
+        scores = {i: max(-2 ** 63, min(2 ** 63 - 1, sum(a * b for a, b in zip(vectors[q], v))))
+                  for i, v in enumerate(vectors) if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected |= {(q, rank, i, scores[i]) for rank, i in enumerate(best, start=1)}
+    found = metric_search.top_products(data, data.filter("id % 9 = 0")).collect()
+    assert {tuple(r) for r in found} == expected
+
+
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_top_products_of_few_vectors(spark, count):
     vectors = [[i, 3 - i] for i in range(count)]
@@ -225,10 +241,11 @@ def test_top_products_of_few_vectors(spark, count):
 
 def test_unusable_vectors_are_left_out(spark):
     data = spark.createDataFrame([(1, [0.5, -0.001]), (2, [float("nan"), 0.0]), (3, None),
-                                  (4, [None, 1.0]), (5, [float("inf"), 1.0]), (6, [3e38, 0.0])],
+                                  (4, [None, 1.0]), (5, [float("inf"), 1.0]), (6, [3e38, 0.0]),
+                                  (7, [9e6, 0.0])],
                                  "id bigint, v array<float>")
     found = {r[0]: r[1] for r in data.select("id", metric_search.quantized("v")).collect()}
-    assert found == {1: [128, -1], 2: None, 3: None, 4: None, 5: None, 6: None}
+    assert found == {1: [128, -1], 2: None, 3: None, 4: None, 5: None, 6: None, 7: [2304000000, 0]}
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -294,6 +311,31 @@ def test_wrappers_and_open_heads_keep_their_text(html, text):
     assert " ".join(page_text.page_blocks(html)[0]) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<aside><article>Teaser</article></aside><article>Main</article>", "Main"),
+    ("<aside>Never closed<article>Main</article>", "Main"),
+    ('<article>Main</article><div class="comments"><article>Reader</article></div>', "Main"),
+    ('<article>Main</article><article class="comment">Reader</article>', "Main"),
+    ('<article>Main<p class="social-science">Study</p><div class="search-results-study">Found</div>'
+     '<p class="related-posts">More</p><div class="ad top">Buy</div></article>', "Main Study Found")])
+def test_only_the_main_article_counts(html, text):
+    assert " ".join(page_text.page_blocks(html)[0]) == text
+
+
+def test_common_subsequence_is_longest():
+    draw = random.Random(3)
+    for _ in range(300):
+        one, other = ([draw.choice("abcd") for _ in range(draw.randrange(9))] for _ in range(2))
+        places = page_text.common_subsequence(one, other)
+        shared = [one[i] for i in places]
+        rest = iter(other)
+        assert places == sorted(set(places)) and all(line in rest for line in shared)
+        longest = next(n for n in range(len(one), -1, -1) if any(
+            all(line in left for line in chosen)
+            for chosen in combinations(one, n) for left in [iter(other)]))
+        assert len(shared) == longest
+
+
 def test_piece_ids_match_the_library(spark):
     import sentencepiece
     model = vocabulary("piece_bpe_32k.model")
