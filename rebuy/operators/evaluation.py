@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.calendar import week_start
+from rebuy.operators.state_in_force import with_state_in_force
 
 LOG_LOSS_EPS = 1e-15
 SCORE_BUCKETS = 1024
@@ -67,27 +68,26 @@ def roc_auc(scored: DataFrame, groups: list[str], score: str = "probability",
 
 
 def approx_roc_auc(scored: DataFrame, groups: list[str], score: str = "probability",
-                   label: str = "target", n_bins: int = 4096) -> DataFrame:
-    """ROC-AUC from a fixed histogram of ``n_bins`` score bins per group.
-
-    One aggregate into at most ``n_bins`` rows per group and a running sum
-    over them.  Pairs falling into the same bin count half, so the error is
-    at most half the share of positive-negative pairs sharing a bin; with
-    probabilities stored to three decimals and 4096 bins no two distinct
-    values share a bin and the estimate is exact.
+                   label: str = "target", n_bins: int = 4096, max_error: float = 0.004) -> DataFrame:
+    """ROC-AUC per group from binned scores, off by at most ``max_error``.
+
+    Scores of one bin count as equal, which is wrong by at most half of the bin's
+    share of positive-negative pairs.  Bins whose share exceeds an even part of the
+    allowed error keep their exact scores; with well-spread scores there are none.
     """
     s = F.col(score).cast("double")
     b = F.least(F.greatest(F.floor(s * n_bins), F.lit(0)), F.lit(n_bins - 1)).cast("int")
-    hist = scored.groupBy(*groups, b.alias("_bin")).agg(
+    binned = scored.select(*groups, F.col(label), s.alias("_s"), b.alias("_bin"))
+    whole = Window.partitionBy(*groups)
+    p, n = F.col("_p").cast("double"), F.col("_n").cast("double")
+    crowded = (binned.groupBy(*groups, "_bin").agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n"))
-    w = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    agg = hist.groupBy(*groups).agg(
-        F.sum(F.col("_p") + F.col("_n")).alias("n"), F.sum("_p").alias("_pos"),
-        F.sum("_n").alias("_neg"), F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_num"))
-    est = F.when((F.col("_pos") > 0) & (F.col("_neg") > 0),
-                 F.col("_num") / (F.col("_pos") * F.col("_neg")))
-    return agg.select(*groups, F.col("n").cast("bigint"), est.alias("roc_auc_estimate"))
+        .withColumn("_pairs", F.sum(p).over(whole) * F.sum(n).over(whole))
+        .select(*groups, "_bin", (p * n > 2 * max_error / n_bins * F.col("_pairs")).alias("_crowded")))
+    coarse = F.when(F.col("_crowded"), F.col("_s")).otherwise(F.col("_bin") / n_bins)
+    estimate = roc_auc(binned.join(crowded, [*groups, "_bin"]).withColumn("_s", coarse),
+                       groups, score="_s", label=label)
+    return estimate.select(*groups, "n", F.col("roc_auc").alias("roc_auc_estimate"))
 
 
 def clipped_log_loss(label: Column, p: Column, eps: float = LOG_LOSS_EPS) -> Column:
@@ -187,3 +187,75 @@ def score_drift(scored: DataFrame, n_bins: int = 10, least_share: float = 0.0001
             .select("model", "week_start", "n",
                     F.coalesce("expected.n", F.lit(0)).cast("bigint").alias("train_n"),
                     psi.alias("psi")))
+
+
+def scores_in_force(orders: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each order with the probability each model last held for its customer.
+
+    ``orders`` has ``transaction_id, customer_id, datetime``.  Scores of any of the
+    customer's orders count from the moment they were written; null probabilities and
+    scores of unknown orders are left out.
+    """
+    held = (scores.filter("probability IS NOT NULL")
+            .join(orders.select("transaction_id", "customer_id"), "transaction_id"))
+    state = F.struct("scored_at", "score_id", "probability")
+    models = {"rf": "random_forest", "bt": "boosted_trees"}
+    events = held.select("customer_id", F.col("scored_at").alias("datetime"), *[
+        F.when(F.col("model") == model, state).alias(short) for short, model in models.items()])
+    found = with_state_in_force(orders.select("transaction_id", "customer_id", "datetime"), events,
+                                list(models), key="customer_id", at="datetime")
+    return found.select("transaction_id", "customer_id", "datetime", *[
+        F.col(f"{short}.{field}").alias(f"{short}_{field}")
+        for short in models for field in ("probability", "scored_at")])
+
+
+def _wins(rows: DataFrame, score: str, n_buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """``score, y_true, wins``: twice the rows of the other class that a row beats, ties
+    counting half.  A positive beats lower scores, a negative higher ones.
+    """
+    positive, negative = F.col("y_true") == 1, F.col("y_true") == 0
+    counts = (rows.groupBy(score)
+              .agg(F.count_if(positive).alias("p"), F.count_if(negative).alias("n"))
+              .withColumn("bucket", F.floor(F.col(score) * n_buckets)))
+    inside = Window.partitionBy("bucket").orderBy(score)
+    # At most one row for each bucket.
+    over = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lower = counts.groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).select(
+        "bucket", *[F.coalesce(F.sum(c).over(over), F.lit(0)).alias(f"{c}_lower") for c in "pn"])
+    upto = {c: F.col(f"{c}_lower") + F.col(f"{c}_inside") for c in "pn"}  # its own score included
+    positives = rows.agg(F.count_if(positive)).scalar()
+    ranked = counts.select("*", *[F.sum(c).over(inside).alias(f"{c}_inside") for c in "pn"]).join(
+        lower, "bucket")
+    wins = F.array(F.struct(F.lit(1).alias("y_true"), (2 * upto["n"] - F.col("n")).alias("wins")),
+                   F.struct(F.lit(0).alias("y_true"),
+                            (2 * (positives - upto["p"]) + F.col("p")).alias("wins")))
+    return ranked.select(score, F.inline(wins))
+
+
+def champion_lead(side_by_side: DataFrame) -> DataFrame:
+    """One row: the boosted trees' ROC-AUC lead over the forest and its standard error.
+
+    The two models score the same orders, so their areas are not independent.  An
+    order's placement is the share of the other class it is ranked right against; the
+    spread of the placements' differences gives the error of the lead.
+    """
+    rows = side_by_side.filter(F.col("y_pred_rf").between(0, 1) & F.col("y_pred_xgb").between(0, 1))
+    for score, name in (("y_pred_rf", "rf"), ("y_pred_xgb", "bt")):
+        rows = rows.join(_wins(rows.select("y_true", score), score)
+                         .withColumnRenamed("wins", name), [score, "y_true"])
+    ahead = (F.col("bt") - F.col("rf")).cast("double")
+    one = F.col("y_true") == 1
+    sums = rows.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(one).alias("positives"),
+        F.count_if(~one).alias("negatives"),
+        *[F.avg(F.when(one, F.col(c))).alias(c) for c in ("rf", "bt")],
+        F.var_samp(F.when(one, ahead)).alias("spread_p"),
+        F.var_samp(F.when(~one, ahead)).alias("spread_n"))
+    p, n = F.col("positives"), F.col("negatives")
+    auc = {c: F.when((p > 0) & (n > 0), F.col(c) / (2 * n)) for c in ("rf", "bt")}
+    error = F.when((p > 1) & (n > 1), F.sqrt(F.col("spread_p") / p / (4.0 * n * n)
+                                             + F.col("spread_n") / n / (4.0 * p * p)))
+    return sums.select("rows", "positives", auc["rf"].alias("rf_auc"), auc["bt"].alias("bt_auc"),
+                       (auc["bt"] - auc["rf"]).alias("lead"), error.alias("standard_error")
+                       ).withColumn("z", F.when(F.col("standard_error") > 0,
+                                                F.col("lead") / F.col("standard_error")))

@@ -19,11 +19,13 @@ from rebuy.operators import history
 from rebuy.operators import landing_audit as audit
 from rebuy.operators import profiling as prof
 from rebuy.operators import reports
+from rebuy.operators.dependencies import minimal_dependencies
 from rebuy.operators.encoding import ENCODED_COLUMNS, target_encoding_fit
 from rebuy.operators.ingest import (as_of, clean_transactions, clean_with_repair_flag,
                                     quarantined_transactions)
 from rebuy.operators.ordering import positions
 from rebuy.operators.quality import quality_report
+from rebuy.operators.snapshot_diff import snapshot_changes
 from rebuy.operators.splits import label_rate_by_split, split_cutoffs, split_sizes, time_split
 from rebuy.operators.timeline import (aggregate_exprs, customer_aggregates, customer_timeline,
                                      point_in_time_columns)
@@ -58,6 +60,22 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history.transaction_history(tables.landed(spark, data_dir)), "history")
 
 
+def training_set_diff(spark: SparkSession, data_dir: str, before: str = DEFAULT_AS_OF,
+                      after: str = "2024-12-31 23:59:59") -> DataFrame:
+    """Labelled orders added, removed or changed between two training dates.
+
+    Each side is the clean table as it stood then, labelled from its own orders alone.
+    """
+    def labelled(moment: str) -> DataFrame:
+        clean = as_of_clean_snapshot(spark, data_dir, moment)
+        return customer_timeline(clean).select(*clean.columns, "target")
+
+    changes = snapshot_changes(labelled(before), labelled(after), "transaction_id", ["ingested_at"])
+    return changes.select("transaction_id", "change", "changed_columns",
+                          F.col("before.target").alias("target_before"),
+                          F.col("after.target").alias("target_after"))
+
+
 # ---------------------------------------------------------------- labels and splits
 
 def repeat_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +240,9 @@ _PROFILED = ["product", "category", "gender", "device_type", "state", "customer_
 _DEPENDENCIES = [("state", "city"), ("state", "state_1"), ("product", "category"),
                  ("customer_id", "gender"), ("customer_id", "state"),
                  ("customer_id", "customer_login_type")]
+DESCRIPTIVE_COLUMNS = ["product", "category", "gender", "device_type", "delivery_type",
+                       "customer_login_type", "state", "state_1", "country", "city", "year_month",
+                       "transaction_result"]
 _DESCRIBED = ["transaction_id", "customer_id", "device_type", "delivery_type",
               "transaction_result", "amount_us", "individual_price_us", "quantity"]
 
@@ -294,6 +315,12 @@ def dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.dependency_check(prof.current_rows(tables.landed(spark, data_dir)), _DEPENDENCIES)
 
 
+def discover_dependencies(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Every smallest set of descriptive columns that determines another one."""
+    return minimal_dependencies(prof.current_rows(tables.landed(spark, data_dir)),
+                                DESCRIPTIVE_COLUMNS, tolerance)
+
+
 def gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose current rows carry both genders."""
     return prof.gender_conflicts(prof.current_rows(tables.landed(spark, data_dir)))
@@ -401,6 +428,17 @@ def error_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.error_comparison(ev.attach_predictions(_scored(spark, data_dir)))
 
 
+def champion_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's validation ROC-AUC lead over the other exceeds chance."""
+    return ev.champion_lead(materialize(ev.attach_predictions(_scored(spark, data_dir)), "predictions"))
+
+
+def scores_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability each model last held for an order's customer when it was placed."""
+    return ev.scores_in_force(tables.clean(spark, data_dir, written=True),
+                              tables.scores(spark, data_dir))
+
+
 def monitor_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ROC-AUC and log-loss per model on orders with complete labels."""
     lab = tables.labelled(spark, data_dir, written=True)

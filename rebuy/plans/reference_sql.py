@@ -725,3 +725,82 @@ SELECT customer_id,
        count(*) AS orders, sum(amount_us) AS revenue, sum(amount_us) / count(*) AS avg_order_value,
        min(datetime) AS first_order, max(datetime) AS last_order
 FROM clean GROUP BY customer_id"""
+
+SCORES_IN_FORCE_SQL = CLEAN_CTE + """,
+held AS (
+    SELECT c.customer_id, s.* FROM model_scores s JOIN clean c USING (transaction_id)
+    WHERE s.probability IS NOT NULL
+),
+ranked AS (
+    SELECT c.transaction_id, h.model, h.probability, h.scored_at
+    FROM clean c JOIN held h ON h.customer_id = c.customer_id AND h.scored_at <= c.datetime
+    QUALIFY row_number() OVER (PARTITION BY c.transaction_id, h.model
+                               ORDER BY h.scored_at DESC, h.score_id DESC) = 1
+)
+SELECT c.transaction_id, c.customer_id, c.datetime,
+       f.probability AS rf_probability, f.scored_at AS rf_scored_at,
+       b.probability AS bt_probability, b.scored_at AS bt_scored_at
+FROM clean c
+LEFT JOIN ranked f ON f.transaction_id = c.transaction_id AND f.model = 'random_forest'
+LEFT JOIN ranked b ON b.transaction_id = c.transaction_id AND b.model = 'boosted_trees'"""
+
+# Placements by comparing every positive order with every negative one.
+CHAMPION_LEAD_SQL = _SCORED + """,
+side AS (
+    SELECT transaction_id, any_value(target) AS y,
+           max(probability) FILTER (WHERE model = 'random_forest') AS rf,
+           max(probability) FILTER (WHERE model = 'boosted_trees') AS bt
+    FROM scored WHERE split = 'val' GROUP BY transaction_id
+    HAVING rf BETWEEN 0 AND 1 AND bt BETWEEN 0 AND 1
+),
+compared AS (
+    SELECT p.transaction_id AS p_id, n.transaction_id AS n_id,
+           (1 + sign(p.rf - n.rf)) / 2 AS rf, (1 + sign(p.bt - n.bt)) / 2 AS bt
+    FROM side p JOIN side n ON p.y = 1 AND n.y = 0
+),
+placed AS (
+    SELECT 1 AS y, avg(rf) AS rf, avg(bt) AS bt FROM compared GROUP BY p_id
+    UNION ALL
+    SELECT 0, avg(rf), avg(bt) FROM compared GROUP BY n_id
+),
+totals AS (
+    SELECT avg(rf) FILTER (WHERE y = 1) AS rf_auc, avg(bt) FILTER (WHERE y = 1) AS bt_auc,
+           sqrt(var_samp(bt - rf) FILTER (WHERE y = 1) / count(*) FILTER (WHERE y = 1)
+                + var_samp(bt - rf) FILTER (WHERE y = 0) / count(*) FILTER (WHERE y = 0))
+               AS standard_error
+    FROM placed
+)
+SELECT (SELECT count(*) FROM side) AS rows, (SELECT count(*) FROM side WHERE y = 1) AS positives,
+       rf_auc, bt_auc, bt_auc - rf_auc AS lead, standard_error,
+       CASE WHEN standard_error > 0 THEN (bt_auc - rf_auc) / standard_error END AS z
+FROM totals"""
+
+
+def _labelled_snapshot(moment: str) -> str:
+    """The labelled clean table from the lines landed by ``moment``."""
+    return (LABELLED_CTE + """
+SELECT transaction_id, customer_id, datetime, product, category, device_type, delivery_type,
+       customer_login_type, state, transaction_result, amount_us, individual_price_us, quantity, target
+FROM labelled""").replace("SELECT * FROM raw_transactions\n",
+                          f"SELECT * FROM raw_transactions WHERE ingested_at <= TIMESTAMP '{moment}'\n")
+
+
+_COMPARED = ["customer_id", "datetime", "product", "category", "device_type", "delivery_type",
+             "customer_login_type", "state", "transaction_result", "amount_us", "individual_price_us",
+             "quantity", "target"]
+
+TRAINING_SET_DIFF_SQL = f"""WITH
+earlier AS ({_labelled_snapshot('2024-06-30 23:59:59')}),
+later AS ({_labelled_snapshot('2024-12-31 23:59:59')}),
+sides AS (
+    SELECT coalesce(b.transaction_id, a.transaction_id) AS transaction_id,
+           CASE WHEN b.transaction_id IS NULL THEN 'added'
+                WHEN a.transaction_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           [c for c in [{", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _COMPARED)}]
+            if c IS NOT NULL] AS differing,
+           b.target AS target_before, a.target AS target_after
+    FROM earlier b FULL JOIN later a ON a.transaction_id = b.transaction_id
+)
+SELECT transaction_id, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS changed_columns,
+       target_before, target_after
+FROM sides WHERE len(differing) > 0"""

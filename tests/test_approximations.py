@@ -40,3 +40,16 @@ def test_approx_roc_auc(spark, odd_dir):
             assert r["roc_auc_estimate"] is None
         else:
             assert abs(r["roc_auc_estimate"] - e) <= 0.005
+
+
+def test_close_scores_do_not_blur_the_roc_auc_estimate(spark):
+    """Made-up scores that differ only far behind the point, among others that do not."""
+    from rebuy.operators.evaluation import approx_roc_auc, roc_auc
+    rows = [("close", 0.50001 + i / 1e8, int(i % 3 > 0 and i > 20)) for i in range(200)]
+    rows += [("spread", (i * 37 % 1000) / 1000, int(i % 4 == 0)) for i in range(1000)]
+    rows += [("pair", 0.50004, 1), ("pair", 0.50001, 0), ("single", 0.5, 1)]
+    scored = spark.createDataFrame(rows, "model string, probability double, target int")
+    exact = {r["model"]: r["roc_auc"] for r in roc_auc(scored, ["model"]).collect()}
+    found = {r["model"]: r["roc_auc_estimate"] for r in approx_roc_auc(scored, ["model"]).collect()}
+    assert found["pair"] == 1.0 and found["single"] is None
+    assert all(abs(found[m] - exact[m]) <= 0.005 for m in ("close", "spread", "pair"))
