@@ -20,13 +20,13 @@ from __future__ import annotations
 import argparse
 import logging
 
-from rebuy.plans import incremental, jobs, modeling, queries
+from rebuy.plans import incremental, jobs, model_audits, modeling, queries
 from rebuy.session import build_session, path_join
 
 
 def _query_functions() -> dict:
     out = {}
-    for module in (queries, incremental, modeling):
+    for module in (queries, incremental, modeling, model_audits):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

@@ -718,6 +718,21 @@ SELECT date_trunc('hour', datetime) AS window_start, state, count(*) AS orders,
        sum(amount_us) AS amount
 FROM clean GROUP BY ALL"""
 
+STREAM_BUYING_SPELLS_SQL = CLEAN_CTE + """,
+marked AS (
+    SELECT *, coalesce(datetime > lag(datetime) OVER by_time + INTERVAL 60 DAY, true) AS opens
+    FROM clean WINDOW by_time AS (PARTITION BY customer_id ORDER BY datetime, transaction_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id
+                                            ORDER BY datetime, transaction_id) AS spell
+    FROM marked
+)
+SELECT customer_id, min(datetime) AS spell_start, max(datetime) AS spell_end, count(*) AS orders,
+       sum(amount_us) AS amount,
+       max(datetime) + INTERVAL 60 DAY < (SELECT max(datetime) FROM clean) AS lapsed
+FROM numbered GROUP BY customer_id, spell"""
+
 CUSTOMER_RFM_SQL = CLEAN_CTE + """
 SELECT customer_id,
        (epoch_us((SELECT max(datetime) FROM clean)) - epoch_us(max(datetime))) // 86400000000
