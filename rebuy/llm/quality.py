@@ -11,6 +11,8 @@ scores is the threshold that every document has to reach.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ MAX_REPEAT_PERCENT = 30
 
 # Buckets of the hashed n-grams.
 BUCKETS = 1 << 16
-# The trusted multinomial is fitted on at most so many labelled documents.
-TRUSTED_DOCUMENTS = 20_000
 # Expected count at which a bucket's ratio is half believed.
 PRIOR_COUNT = 20.0
 # A score is divided by the n-grams plus so many neutral ones, so that a short
@@ -110,17 +110,17 @@ def base_failed() -> Column:
             | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT))
 
 
-def trusted_sample(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """At most ``limit`` ids of documents labelled good and not toxic, by hash."""
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic."""
     return (labels.filter("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL")
-            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+            .select("doc_id").distinct())
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``bucket, weight``: log of trusted over expected count, for every bucket.
 
-    Counts cover all n-grams of all documents; ``trusted`` holds few enough ids
-    to broadcast.  Buckets with little evidence stay near 0.
+    Counts cover all n-grams of all documents.  Only the ids of ``trusted`` are
+    broadcast, so no text is shuffled.  Buckets with little evidence stay near 0.
     """
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.withColumn("_trusted", F.lit(1))), "doc_id", "left")
@@ -151,6 +151,20 @@ def likelihood_score(weights: DataFrame) -> Column:
     return total / (F.size(grams) + NEUTRAL_GRAMS)
 
 
+def low_quantile(scores: DataFrame, share: float) -> float | None:
+    """The interpolated quantile ``share`` of ``score`` over all rows; None without rows.
+
+    Only the lowest scores, up to the wanted rank, leave their tasks.
+    """
+    place = share * (scores.count() - 1)
+    if place < 0:
+        return None
+    below = math.floor(place)
+    lowest = [r["score"] for r in scores.orderBy("score").limit(below + 2).collect()]
+    first, second = lowest[below], lowest[-1]
+    return first if first == second else (below + 1 - place) * first + (place - below) * second
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds the base counts, ``base_failed``, ``score`` and ``kept`` to documents.
 
@@ -158,13 +172,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     any, only the base rules decide.  Every row of ``docs`` is returned; columns
     of the same names are replaced.
     """
-    trusted = materialize(trusted_sample(labels), "trusted")
+    trusted = materialize(trusted_documents(labels), "trusted")
     fitting = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
     weights = materialize(ngram_weights(docs, trusted.filter(fitting)), "ngram-weights")
     score = likelihood_score(weights)
     scored = (_with_grams(_with_words(docs.select("doc_id", "text").join(
         F.broadcast(trusted.filter(~fitting)), "doc_id", "left_semi"))).select(score.alias("score")))
-    least = scored.select(F.percentile("score", F.lit(TRUSTED_LOSS))).first()[0]
+    least = low_quantile(materialize(scored, "trusted-scores"), TRUSTED_LOSS)
     judged = (measure(docs.drop("base_failed", "score", "kept")).withColumn("base_failed", base_failed()).withColumn("score", score))
     passes = F.lit(True) if least is None else F.col("score") >= F.lit(least)
     # A generated column, as the optimizer would rewrite a filter on a projected

@@ -197,6 +197,21 @@ def test_quality_score_rejects_foreign_text(spark):
     assert without == 0
 
 
+def test_quality_score_learns_from_every_trusted_document(spark):
+    labels = spark.range(50_000).select(
+        F.col("id").alias("doc_id"), F.lit(1).alias("quality"), (F.col("id") % 2).alias("toxic"))
+    trusted = quality.trusted_documents(labels.unionByName(labels))
+    assert {r["doc_id"] for r in trusted.collect()} == set(range(0, 50_000, 2))
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 500, 501, 1_700])
+def test_low_quantile_covers_all_rows(spark, n):
+    values = np.random.default_rng(n).normal(size=n)
+    scores = spark.createDataFrame([(float(v),) for v in values], "score double")
+    found = quality.low_quantile(scores, 0.002)
+    assert found is None if n == 0 else found == pytest.approx(np.quantile(values, 0.002))
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-40, 40, (300, 12))
