@@ -61,11 +61,13 @@ def duplicate_count(raw: DataFrame, business: list[str],
 
     Landed lines with the same file and line number are exact copies, so
     distinct whole rows are counted on that narrow key; distinct business
-    rows group on all business columns (nulls group together).
+    rows group on all business columns (nulls group together).  Nearly all of those
+    differ, so lines are dealt out before they are grouped: no task that reads a whole
+    file has to hold its lines.
     """
     lines = raw.groupBy(*line_key).agg(F.count(F.lit(1)).alias("_c")).select(
         F.count(F.lit(1))).scalar()
-    biz = raw.groupBy(*business).agg(F.count(F.lit(1)).alias("_c")).select(
+    biz = raw.select(*business).repartition(*business).groupBy(*business).agg(F.count(F.lit(1)).alias("_c")).select(
         F.count(F.lit(1))).scalar()
     return raw.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", (F.col("rows") - lines).alias("exact_repeats"),

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from rebuy.plans import queries as Q
 from rebuy.plans import tables
+from rebuy.session import INPUT_BYTES_PER_PARTITION, size_shuffles
 
 
 def plan(df) -> str:
@@ -40,3 +43,22 @@ def test_ingest_shuffles_once_on_the_key(spark, sf0001):
     text = plan(Q.ingest_raw_transactions(spark, sf0001))
     exchanges = re.findall(r"Exchange (hashpartitioning\([^)]*\))", text)
     assert len(exchanges) == 1 and "transaction_id" in exchanges[0]
+
+
+def test_shuffles_grow_with_the_input(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    part = INPUT_BYTES_PER_PARTITION
+    rows = session.range(100_000)
+
+    def partitions(input_bytes: int) -> int:
+        size_shuffles(session, input_bytes)
+        text = plan(rows.groupBy(F.col("id") % 7).count())
+        return int(re.search(r"hashpartitioning\(.*?, (\d+)\)", text).group(1))
+
+    assert [partitions(n * part) for n in (2, 300, 50)] == [8, 300, 300]
+
+
+def test_lines_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    text = plan(Q.duplicate_count(spark, sf0001))
+    assert "REPARTITION_BY_COL" in text
