@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rebuy.plans import queries as Q
 from rebuy.plans import tables
-from rebuy.session import INPUT_BYTES_PER_PARTITION, size_shuffles
+from rebuy.session import INPUT_BYTES_PER_PARTITION, MERGED_PARTITION_BYTES, size_shuffles
 
 
 def plan(df) -> str:
@@ -62,3 +62,10 @@ def test_shuffles_grow_with_the_input(spark):
 def test_lines_are_dealt_out_before_they_are_grouped(spark, sf0001):
     text = plan(Q.duplicate_count(spark, sf0001))
     assert "REPARTITION_BY_COL" in text
+
+
+def test_tasks_stay_small_for_every_input(spark):
+    session = spark.newSession()
+    size_shuffles(session, 1)
+    for size in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
+        assert session.conf.get(size) == f"{MERGED_PARTITION_BYTES}b"
