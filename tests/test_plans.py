@@ -69,3 +69,9 @@ def test_tasks_stay_small_for_every_input(spark):
     size_shuffles(session, 1)
     for size in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
         assert session.conf.get(size) == f"{MERGED_PARTITION_BYTES}b"
+
+
+def test_lines_are_cleaned_before_their_shuffle(spark, sf0001):
+    text = plan(Q.ingest_raw_transactions(spark, sf0001))
+    after, before = text.split("Exchange", 1)
+    assert "regexp_replace" in before and "regexp_replace" not in after
