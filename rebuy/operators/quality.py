@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rebuy.session import materialize
+
 
 class QualityGateError(AssertionError):
     """A model dataset failed a data-quality gate."""
@@ -27,14 +29,18 @@ def quality_report(datasets: DataFrame, checked: list[str], dataset_col: str = "
     """``(dataset, check, column_name, violations)`` for the checked columns.
 
     ``duplicates`` counts rows equal to an earlier row of the same dataset in
-    every checked column (null equal to null); it groups on all checked
-    columns with map-side partial aggregation.  ``nulls`` is one aggregate
-    pass.  ``numeric`` reads the schema only.
+    every checked column (null equal to null).  Equal rows have equal hashes, so
+    only rows whose hash occurs again are compared in full.  ``nulls`` is one
+    aggregate pass.  ``numeric`` reads the schema only.
     """
     spark: SparkSession = datasets.sparkSession
     names = dataset_names or ["train", "val", "test", "full"]
 
-    dup = (datasets.groupBy(dataset_col, *checked).agg(F.count(F.lit(1)).alias("_c"))
+    hashed = datasets.withColumn("_hash", F.xxhash64(*checked))
+    # Written first: Spark then knows its size, and sends it to the rows if it is small.
+    again = materialize(hashed.groupBy(dataset_col, "_hash").agg(F.count(F.lit(1)).alias("_c"))
+                        .filter(F.col("_c") > 1).select(dataset_col, "_hash"), "repeats")
+    dup = (hashed.join(again, [dataset_col, "_hash"], "left_semi").groupBy(dataset_col, *checked).agg(F.count(F.lit(1)).alias("_c"))
            .groupBy(dataset_col).agg(F.sum(F.col("_c") - 1).alias("violations"))
            .select(dataset_col, F.lit("duplicates").alias("check"),
                    F.lit("*").alias("column_name"), "violations"))

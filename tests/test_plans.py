@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from rebuy.operators.quality import quality_report
 from rebuy.plans import queries as Q
 from rebuy.plans import tables
 from rebuy.session import INPUT_BYTES_PER_PARTITION, MERGED_PARTITION_BYTES, size_shuffles
@@ -75,3 +76,12 @@ def test_lines_are_cleaned_before_their_shuffle(spark, sf0001):
     text = plan(Q.ingest_raw_transactions(spark, sf0001))
     after, before = text.split("Exchange", 1)
     assert "regexp_replace" in before and "regexp_replace" not in after
+
+
+def test_only_repeated_rows_are_compared_in_full(spark):
+    rows = spark.createDataFrame([("train", 1, None), ("train", 1, None), ("train", 2, 3), ("val", 1, None)],
+                                 "dataset string, a int, b int")
+    report = quality_report(rows, ["a", "b"], dataset_names=["train", "val"])
+    found = {r["dataset"]: r["violations"] for r in report.filter("check = 'duplicates'").collect()}
+    assert found == {"train": 1, "val": 0}
+    assert "xxhash64" in plan(report)
