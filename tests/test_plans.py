@@ -78,6 +78,11 @@ def test_lines_are_cleaned_before_their_shuffle(spark, sf0001):
     assert "regexp_replace" in before and "regexp_replace" not in after
 
 
+def test_written_labels_leave_out_customer_totals(spark, sf0001):
+    for table in (tables.timeline(spark, sf0001), tables.labels(spark, sf0001)):
+        assert not [c for c in table.columns if c.startswith(("cust_", "train_", "prior_"))]
+
+
 def test_only_repeated_rows_are_compared_in_full(spark):
     rows = spark.createDataFrame([("train", 1, None), ("train", 1, None), ("train", 2, 3), ("val", 1, None)],
                                  "dataset string, a int, b int")
