@@ -78,6 +78,12 @@ def test_lines_are_cleaned_before_their_shuffle(spark, sf0001):
     assert "regexp_replace" in before and "regexp_replace" not in after
 
 
+def test_lines_are_not_sorted_before_their_shuffle(spark, sf0001):
+    text = plan(Q.ingest_raw_transactions(spark, sf0001))
+    after, before = text.split("Exchange", 1)
+    assert "Sort" in after and "Sort" not in before
+
+
 def test_written_labels_leave_out_customer_totals(spark, sf0001):
     for table in (tables.timeline(spark, sf0001), tables.labels(spark, sf0001)):
         assert not [c for c in table.columns if c.startswith(("cust_", "train_", "prior_"))]
