@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from rebuy.operators.evaluation import current_scores
 from rebuy.operators.quality import quality_report
 from rebuy.plans import queries as Q
 from rebuy.plans import tables
@@ -84,6 +85,12 @@ def test_lines_are_not_sorted_before_their_shuffle(spark, sf0001):
     assert "Sort" in after and "Sort" not in before
 
 
+def test_scores_are_not_sorted_before_their_shuffle(spark, sf0001):
+    text = plan(current_scores(tables.scores(spark, sf0001)))
+    after, before = text.split("Exchange", 1)
+    assert "SortAggregate" in after and "Sort" not in before
+
+
 def test_written_labels_leave_out_customer_totals(spark, sf0001):
     for table in (tables.timeline(spark, sf0001), tables.labels(spark, sf0001)):
         assert not [c for c in table.columns if c.startswith(("cust_", "train_", "prior_"))]
