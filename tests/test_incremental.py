@@ -108,3 +108,19 @@ def test_upsert_resumes_with_other_batch_boundaries(spark, sf0001):
     jobs.upsert_batches(spark, raw, state, months_per_batch=1)
     expected = Q.ingest_raw_transactions(spark, sf0001).toPandas()
     assert_same(jobs.clean_table(spark, state), expected, keys=["transaction_id"])
+
+
+def test_landed_lines_are_shuffled_once_to_lay_them_out(spark, sf0001):
+    """Large tables have too many files for a broadcast join."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        staged = jobs.lines_with_batch(tables.landed(spark, sf0001), 3, 5)
+        plan = staged._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(threshold, before)
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    lines_side = [line for line in plan[join + 1:] if line.lstrip().startswith(":")]
+    assert not any("Exchange" in line for line in plan[:join])
+    assert sum("Exchange" in line for line in lines_side) == 1
